@@ -279,22 +279,71 @@ FROM head_weights
 # ---- text classifier without an encoder -------------------------------------
 
 
-def fit_text_classifier(spark: SparkSession, tables_dir: str, num_features: int = 1 << 18) -> DataFrame:
+def fit_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial naive Bayes over hashed tokenizer tokens; predictions for the test split."""
-    corpus = read_table(spark, tables_dir, "headlines").select("gid", "label", "text")
-    rows = corpus.where(F.col("label").isNotNull() & ~is_blank(F.col("text")))
-    split = sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SEED)
+    text_model = TextModel(spark, tables_dir)
+    test = text_model.split.where(F.col("split") == "test")
+    scored = text_model.model.transform(text_model.hashing.transform(test))
+    return scored.select("gid", "label", text_model.head.label_of(F.col("prediction").cast("int")).alias("predicted"))
+
+
+# ---- encoder inference ----------------------------------------------------
+
+EMBED_DIM = 64
+
+
+def embed_texts(spark: SparkSession, tables_dir: str, batch_size: int = 16) -> DataFrame:
+    """Encode every headline and keep the encoder's first-position vector.
+
+    Uses the deterministic hashed-embedding encoder sized to the vocabulary;
+    pass another factory to ``operators.encoder.embed_texts`` for a trained one.
+    """
+    from ..operators.encoder import HashedEncoderFactory
+    from ..operators.encoder import embed_texts as run_encoder
+
+    corpus = read_table(spark, tables_dir, "headlines").select("gid", "text")
     tables = text_jobs.tokenizer_tables(spark, tables_dir)
-    from ..operators import text as tx
+    encoded = text_jobs.encoded_corpus(corpus, tables)
+    vocab_size = max(tables.vocab.values()) + 1
+    return run_encoder(encoded, HashedEncoderFactory(vocab_size, EMBED_DIM, SEED), EMBED_DIM, batch_size)
 
-    tokens = split.withColumn("tokens", tx.tokens_column(split, F.col("text"), tables))
-    train = tokens.where(F.col("split") == "train")
-    index, labels = _index_of(train)
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
-    train = tf.transform(lab.encode_labels(train, index).withColumn("label_id", F.col("label_id").cast("double")))
-    model = NaiveBayes(featuresCol="features", labelCol="label_id", smoothing=0.1, modelType="multinomial").fit(train)
-    test = tf.transform(tokens.where(F.col("split") == "test"))
-    head = Head(labels)
-    return model.transform(test).select(
-        "gid", "label", head.label_of(F.col("prediction").cast("int")).alias("predicted")
-    )
+
+# ---- text model shared with live scoring -----------------------------------
+
+
+class TextModel:
+    """Hashed-token naive Bayes fitted on the train split of the corpus."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, num_features: int = 1 << 18):
+        from ..operators import text as tx
+
+        self.tables = text_jobs.tokenizer_tables(spark, tables_dir)
+        corpus = read_table(spark, tables_dir, "headlines").select("gid", "label", "text")
+        rows = corpus.where(F.col("label").isNotNull() & ~is_blank(F.col("text")))
+        split = sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SEED)
+        self.split = split.withColumn("tokens", tx.tokens_column(split, F.col("text"), self.tables))
+        train = self.split.where(F.col("split") == "train")
+        index, self.labels = _index_of(train)
+        self.hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
+        train = self.hashing.transform(
+            lab.encode_labels(train, index).withColumn("label_id", F.col("label_id").cast("double"))
+        )
+        self.model = NaiveBayes(
+            featuresCol="features", labelCol="label_id", smoothing=0.1, modelType="multinomial"
+        ).fit(train)
+        self.head = Head(self.labels)
+
+    def score(self, df: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add probs, label_probs, predicted and prob; works on streams too."""
+        from ..operators import text as tx
+
+        tokens = df.withColumn("tokens", tx.tokens_column(df, F.col(text_col), self.tables))
+        scored = self.model.transform(self.hashing.transform(tokens))
+        scored = scored.withColumn("probs", vector_to_array("probability"))
+        return scored.select(
+            *df.columns,
+            "probs",
+            F.map_from_arrays(self.head.label_array(), F.col("probs")).alias("label_probs"),
+            self.head.label_of(F.col("prediction").cast("int")).alias("predicted"),
+            F.array_max("probs").alias("prob"),
+        )

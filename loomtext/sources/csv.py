@@ -1,8 +1,10 @@
 """Headed UTF-8 CSV files with a declared schema.
 
 Text may hold commas, double quotes, tabs, newlines and outer spaces, so
-fields are written quoted with doubled inner quotes, white space is never
-trimmed, and reading keeps quoted multi-line fields whole.  ``multiLine``
+fields holding a delimiter, quote or line break are written quoted with
+doubled inner quotes, white space is never trimmed, and reading keeps quoted
+multi-line fields whole.  A null is written as a bare empty field and an
+empty string as ``""``, and both read back as they were.  ``multiLine``
 stops Spark from splitting a file between tasks, so a large corpus should be
 stored as many files: each file is one read task.
 """
@@ -31,6 +33,10 @@ _READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A bare empty field is a missing value; a quoted "" is an empty string.
+    # Spark would turn both into null unless the null marker is something
+    # else, so it is set to a character that never occurs in text.
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
 }
 
@@ -39,7 +45,6 @@ _WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
