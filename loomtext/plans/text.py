@@ -218,3 +218,70 @@ def build_vocabulary(spark: SparkSession, tables_dir: str, size: int = VOCAB_SIZ
         [(i, t, None) for i, t in enumerate(SPECIAL_TOKENS)], "token_id int, token string, n bigint"
     )
     return specials.unionByName(ranked)
+
+
+def filter_scorable(spark: SparkSession, tables_dir: str, min_chars: int = 3) -> DataFrame:
+    """Headlines with at least three code points once outer white space is stripped, kept unstripped."""
+    from ..functions.text import strip_ws
+
+    df = _corpus(spark, tables_dir).select("gid", "text")
+    return df.where(F.col("text").isNotNull() & (F.length(strip_ws(F.col("text"))) >= min_chars))
+
+
+FILTER_SCORABLE_SQL = f"""
+SELECT gid, text FROM headlines
+WHERE text IS NOT NULL AND length(regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g')) >= 3
+"""
+
+# Audit statements for the vocabulary lookups: text is cut into code points
+# with a '(?s).' pattern, looked up by a join and regrouped in order.
+_ROWS_CTE = "h AS (SELECT row_number() OVER () AS rid, gid, text FROM headlines)"
+_CP_IDS_CTE = (
+    _ROWS_CTE
+    + """,
+c AS (SELECT rid, unnest(regexp_extract_all(text, '(?s).')) AS ch,
+             unnest(range(1, len(regexp_extract_all(text, '(?s).')) + 1)) AS i FROM h),
+u AS (SELECT token_id FROM vocab WHERE token = '[UNK]'),
+ids AS (SELECT c.rid, list(coalesce(v.token_id, (SELECT token_id FROM u)) ORDER BY c.i) AS token_ids
+        FROM c LEFT JOIN vocab v ON v.token = c.ch GROUP BY c.rid),
+t AS (SELECT h.gid, CASE WHEN h.text IS NULL THEN NULL
+                         ELSE coalesce(ids.token_ids, CAST([] AS INTEGER[])) END AS token_ids
+      FROM h LEFT JOIN ids ON ids.rid = h.rid)
+"""
+)
+
+TOKENS_TO_IDS_SQL = "WITH " + _CP_IDS_CTE + "SELECT gid, token_ids FROM t"
+
+ENCODE_FIXED_LENGTH_SQL = (
+    "WITH "
+    + _CP_IDS_CTE
+    + """,
+k AS (SELECT (SELECT token_id FROM vocab WHERE token = '[CLS]') AS cls,
+             (SELECT token_id FROM vocab WHERE token = '[SEP]') AS sep,
+             (SELECT token_id FROM vocab WHERE token = '[PAD]') AS pad)
+SELECT gid,
+  CASE WHEN token_ids IS NULL THEN NULL ELSE list_concat([k.cls], token_ids[1:43], [k.sep],
+       list_transform(range(43 - least(len(token_ids), 43)), lambda x: k.pad)) END AS input_ids,
+  CASE WHEN token_ids IS NULL THEN NULL ELSE list_concat(
+       list_transform(range(least(len(token_ids), 43) + 2), lambda x: 1),
+       list_transform(range(43 - least(len(token_ids), 43)), lambda x: 0)) END AS attention_mask
+FROM t, k
+"""
+)
+
+CHAR_FALLBACK_SQL = (
+    "WITH "
+    + _ROWS_CTE
+    + f""",
+ws AS (SELECT rid, list_filter(regexp_split_to_array(text, '{_WS}+'), lambda x: length(x) > 0) AS words
+       FROM h WHERE text IS NOT NULL),
+w AS (SELECT rid, unnest(words) AS w, unnest(range(1, len(words) + 1)) AS wi FROM ws),
+t AS (SELECT w.rid, w.wi,
+             CASE WHEN v.token IS NOT NULL THEN [w.w] ELSE regexp_extract_all(w.w, '(?s).') END AS toks
+      FROM w LEFT JOIN (SELECT DISTINCT token FROM vocab) v ON v.token = w.w),
+a AS (SELECT rid, flatten(list(toks ORDER BY wi)) AS tokens FROM t GROUP BY rid)
+SELECT h.gid, CASE WHEN h.text IS NULL THEN NULL
+                   ELSE coalesce(a.tokens, CAST([] AS VARCHAR[])) END AS tokens
+FROM h LEFT JOIN a ON a.rid = h.rid
+"""
+)
