@@ -41,8 +41,10 @@ def _split_counts(counts: DataFrame, test_size: float, cap: int | None = None) -
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each labelled row train or test, 80/20 per label, repeatably."""
+    # Rows equal in gid and label are interchangeable in the output, so the
+    # text column is never read.
     split = sampling.stratified_split(
-        _corpus(spark, tables_dir), test_size=TEST_SIZE, seed=SPLIT_SEED
+        _corpus(spark, tables_dir).select("gid", "label"), test_size=TEST_SIZE, seed=SPLIT_SEED
     )
     return split.select("gid", "label", "split")
 
