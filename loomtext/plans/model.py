@@ -30,7 +30,7 @@ from ..operators import labels as lab
 from ..operators import model as md
 from ..operators import sampling
 from ..operators.scoring import Head, load_head
-from ..session import new_work_path, read_table
+from ..session import new_work_path, read_table, spread_for_python
 from ..sources.checkpoint import ModelState, load_model, save_model
 from . import text as text_jobs
 
@@ -124,33 +124,39 @@ def _index_of(rows: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def fit_classifier(
-    spark: SparkSession, tables_dir: str, weighted: bool = False, max_iter: int = 100
+    spark: SparkSession, tables_dir: str, weighted: bool = False, max_iter: int = 50
 ) -> DataFrame:
     """Multinomial logistic regression on the train split; predictions for the test split.
 
-    MLlib's L-BFGS aggregates gradients across tasks (tree aggregation), so
-    the fit scales with the cluster.  The fitted weights are stored as a
-    checkpoint with their label index.
+    The labelled split is written once as a table, so the label index, the
+    iterative fit and the test predictions all read it instead of recomputing
+    the split.  MLlib's L-BFGS aggregates gradients across tasks (tree
+    aggregation), so the fit scales with the cluster.  The fitted weights are
+    stored as a checkpoint with their label index.
     """
-    rows = labelled_split(spark, tables_dir)
+    work = new_work_path(spark, "fit_classifier")
+    labelled_split(spark, tables_dir).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
     train = rows.where(F.col("split") == "train")
     index, labels = _index_of(train)
     train = lab.encode_labels(train, index)
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label_id", family="multinomial", maxIter=max_iter, regParam=1e-4, tol=1e-8
+        featuresCol="features", labelCol="label_id", family="multinomial", maxIter=max_iter, regParam=1e-4, tol=1e-6
     )
     if weighted:
         weights = lab.class_weights(train.select("label")).select("label", "weight")
         train = train.join(weights, "label")
         lr = lr.setWeightCol("weight")
-    fitted = lr.fit(train.withColumn("features", array_to_vector("vector")).withColumn("label_id", F.col("label_id").cast("double")))
+    fitted = lr.fit(
+        train.withColumn("features", array_to_vector("vector")).withColumn("label_id", F.col("label_id").cast("double"))
+    )
     state = ModelState(
         labels=labels,
         weight=fitted.coefficientMatrix.toArray(),
         bias=fitted.interceptVector.toArray(),
         settings={"estimator": "multinomial logistic regression", "class_weights": weighted},
     )
-    save_model(spark, state, new_work_path(spark, "fit_classifier") + "/model", 0.0, 0)
+    save_model(spark, state, f"{work}/model", 0.0, 0)
     head = Head(labels)
     test = rows.where(F.col("split") == "test").withColumn("features", array_to_vector("vector"))
     scored = fitted.transform(test).withColumn("_p", vector_to_array("probability"))
@@ -166,28 +172,40 @@ def fit_classifier(
 
 
 class TrainingRun:
-    """Everything a step-wise run needs: features tables, classes and settings."""
+    """Everything a step-wise run needs: features tables, classes and settings.
+
+    The labelled split is written once; the training batches are written
+    partitioned by batch, each batch as ``ceil(batch rows / ROWS_PER_TASK)``
+    files, so a step reads only its batch with one task per million rows.
+    """
+
+    ROWS_PER_TASK = 1_000_000
 
     def __init__(self, spark: SparkSession, tables_dir: str, settings: md.TrainSettings | None = None, work: str | None = None):
         self.spark = spark
         self.settings = settings or md.TrainSettings()
         self.work = work or new_work_path(spark, "train_classifier")
-        rows = labelled_split(spark, tables_dir)
+        labelled_split(spark, tables_dir).write.parquet(f"{self.work}/rows")
+        rows = spark.read.parquet(f"{self.work}/rows")
         train = rows.where(F.col("split") == "train")
         index, self.labels = _index_of(train)
         encoded = lab.encode_labels(rows, index).select(
             "gid", "label", "split", F.col("vector").alias("features"), "label_id"
         )
-        n_train = encoded.where(F.col("split") == "train").count()
+        n_train = train.count()
         self.batch_size = max(1, n_train // self.settings.steps_per_epoch)
+        self.n_batches = n_train // self.batch_size
         shuffled = sampling.seeded_shuffle(
             encoded.where(F.col("split") == "train"), ["split"], seed=self.settings.seed,
             key_cols=["gid", "label"], pos_col="_pos", total_col="_m",
         )
         batched = sampling.batch_columns(shuffled, "_pos", "_m", self.batch_size).where(F.col("batch_id").isNotNull())
-        batched.select("batch_id", "features", "label_id").write.partitionBy("batch_id").parquet(f"{self.work}/train_batches")
+        slices = max(1, -(-self.batch_size // self.ROWS_PER_TASK))
+        batched = batched.withColumn("_slice", F.pmod(F.xxhash64("gid", "_pos"), F.lit(slices)))
+        batched.repartition(max(1, self.n_batches * slices), "batch_id", "_slice").select(
+            "batch_id", "features", "label_id"
+        ).write.partitionBy("batch_id").parquet(f"{self.work}/train_batches")
         encoded.where(F.col("split") == "test").select("features", "label_id").write.parquet(f"{self.work}/test_rows")
-        self.n_batches = n_train // self.batch_size
         self.batches = spark.read.parquet(f"{self.work}/train_batches")
         self.test = spark.read.parquet(f"{self.work}/test_rows")
         first = self.test.select(F.size("features").alias("d")).limit(1).collect()
@@ -301,7 +319,7 @@ def embed_texts(spark: SparkSession, tables_dir: str, batch_size: int = 16) -> D
     from ..operators.encoder import HashedEncoderFactory
     from ..operators.encoder import embed_texts as run_encoder
 
-    corpus = read_table(spark, tables_dir, "headlines").select("gid", "text")
+    corpus = spread_for_python(read_table(spark, tables_dir, "headlines").select("gid", "text"))
     tables = text_jobs.tokenizer_tables(spark, tables_dir)
     encoded = text_jobs.encoded_corpus(corpus, tables)
     vocab_size = max(tables.vocab.values()) + 1
@@ -320,8 +338,11 @@ class TextModel:
         self.tables = text_jobs.tokenizer_tables(spark, tables_dir)
         corpus = read_table(spark, tables_dir, "headlines").select("gid", "label", "text")
         rows = corpus.where(F.col("label").isNotNull() & ~is_blank(F.col("text")))
-        split = sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SEED)
-        self.split = split.withColumn("tokens", tx.tokens_column(split, F.col("text"), self.tables))
+        split = spread_for_python(sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SEED))
+        # Tokenize once: the index, the fit and the test predictions read the table.
+        path = new_work_path(spark, "text_model") + "/tokens"
+        split.select("gid", "label", "split", tx.tokens_column(split, F.col("text"), self.tables).alias("tokens")).write.parquet(path)
+        self.split = spark.read.parquet(path)
         train = self.split.where(F.col("split") == "train")
         index, self.labels = _index_of(train)
         self.hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)

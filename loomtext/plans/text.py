@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import SPECIAL_TOKENS, lowercase_outside_specials, split_on_specials
 from ..operators import text as tx
-from ..session import new_work_path, read_table
+from ..session import new_work_path, read_table, spread_for_python
 
 MAX_LENGTH = 45
 VOCAB_SIZE = 8000
@@ -67,28 +67,28 @@ FROM headlines
 
 def segment_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dictionary segmentation of every headline as given."""
-    df = _corpus(spark, tables_dir)
+    df = spread_for_python(_corpus(spark, tables_dir))
     tables = tokenizer_tables(spark, tables_dir)
     return df.select("gid", tx.words_column(df, F.col("text"), tables).alias("words"))
 
 
 def char_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """White-space words of every headline, unknown words broken into characters."""
-    df = _corpus(spark, tables_dir)
+    df = spread_for_python(_corpus(spark, tables_dir))
     tables = tokenizer_tables(spark, tables_dir, with_dictionary=False)
     return df.select("gid", tx.char_fallback_column(df, F.col("text"), tables).alias("tokens"))
 
 
 def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full tokenizer output for every headline."""
-    df = _corpus(spark, tables_dir)
+    df = spread_for_python(_corpus(spark, tables_dir))
     tables = tokenizer_tables(spark, tables_dir)
     return df.select("gid", tx.tokens_column(df, F.col("text"), tables).alias("tokens"))
 
 
 def tokens_to_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary id of each code point of every headline (unknown -> [UNK])."""
-    df = _corpus(spark, tables_dir)
+    df = spread_for_python(_corpus(spark, tables_dir))
     tables = tokenizer_tables(spark, tables_dir, with_dictionary=False)
     return df.select("gid", tx.code_point_ids_column(df, F.col("text"), tables).alias("token_ids"))
 
@@ -101,7 +101,7 @@ def _fixed(ids, tables: tx.TokenizerTables, max_length: int):
 
 def encode_fixed_length(spark: SparkSession, tables_dir: str, max_length: int = MAX_LENGTH) -> DataFrame:
     """Code-point ids of every headline as fixed-length model input with a mask."""
-    df = _corpus(spark, tables_dir)
+    df = spread_for_python(_corpus(spark, tables_dir))
     tables = tokenizer_tables(spark, tables_dir, with_dictionary=False)
     ids = tx.code_point_ids_column(df, F.col("text"), tables)
     input_ids, mask = _fixed(F.col("_ids"), tables, max_length)
@@ -124,7 +124,7 @@ def encoded_corpus(df: DataFrame, tables: tx.TokenizerTables, max_length: int =
 
 def encode_corpus(spark: SparkSession, tables_dir: str, max_length: int = MAX_LENGTH) -> DataFrame:
     """Encode every headline for the classifier and write the encoded table."""
-    df = _corpus(spark, tables_dir).select("gid", "text")
+    df = spread_for_python(_corpus(spark, tables_dir).select("gid", "text"))
     tables = tokenizer_tables(spark, tables_dir)
     path = new_work_path(spark, "encoded_corpus")
     encoded_corpus(df, tables, max_length).write.mode("errorifexists").parquet(path)
@@ -133,7 +133,7 @@ def encode_corpus(spark: SparkSession, tables_dir: str, max_length: int = MAX_LE
 
 def _token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """label, n_tokens and n_unknown for every headline with text."""
-    df = _corpus(spark, tables_dir).where(F.col("text").isNotNull())
+    df = spread_for_python(_corpus(spark, tables_dir).where(F.col("text").isNotNull()))
     tables = tokenizer_tables(spark, tables_dir)
     unk = tables.unk_id
     ids = df.select("label", tx.token_ids_column(df, F.col("text"), tables).alias("_ids"))
@@ -189,7 +189,7 @@ def approx_token_frequencies(spark: SparkSession, tables_dir: str, k: int = TOP_
     counts are pre-aggregated inside each batch and summed exactly: the
     reported counts carry no error at all, well inside a 0.1% bound.
     """
-    df = _corpus(spark, tables_dir)
+    df = spread_for_python(_corpus(spark, tables_dir))
     tables = tokenizer_tables(spark, tables_dir)
     counts = tx.count_tokens(df, F.col("text"), tables)
     return counts.orderBy(F.desc("n"), F.asc("token")).limit(k).select(
@@ -199,7 +199,7 @@ def approx_token_frequencies(spark: SparkSession, tables_dir: str, k: int = TOP_
 
 def build_vocabulary(spark: SparkSession, tables_dir: str, size: int = VOCAB_SIZE) -> DataFrame:
     """Special tokens, then the size-5 most frequent words and characters of the corpus."""
-    df = _corpus(spark, tables_dir)
+    df = spread_for_python(_corpus(spark, tables_dir))
     tables = tokenizer_tables(spark, tables_dir)
     counts = tx.count_vocabulary_candidates(df, F.col("text"), tables).where(
         ~F.col("token").isin(list(SPECIAL_TOKENS))

@@ -53,3 +53,16 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
     return rows
+
+
+def spread_for_python(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a CPU-heavy Python stage at least one partition per core.
+
+    A large table arrives in many file splits and is left alone.  A table
+    stored as few row groups (one task per group) would run the whole Python
+    stage on a handful of cores, so its rows are dealt round-robin first.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
