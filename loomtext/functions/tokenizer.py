@@ -92,21 +92,22 @@ class Segmenter:
 
     def cut_ideographs(self, run: str) -> list[str]:
         n = len(run)
+        if n == 1:
+            return [run]
         best = [0.0] * (n + 1)
         step = [1] * (n + 1)
-        log_p, max_len, unknown, tol = self.log_p, self.max_len, self.unknown, SCORE_TOLERANCE
+        get, max_len, unknown, tol = self.log_p.get, self.max_len, self.unknown, SCORE_TOLERANCE
         for i in range(n - 1, -1, -1):
-            top = None
+            # A single character always qualifies; longer pieces only when
+            # they are dictionary words.  Lengths grow, so a score within the
+            # tolerance of the best so far means a tie won by the longer piece.
+            top = get(run[i], unknown) + best[i + 1]
             top_len = 1
-            for length in range(1, min(max_len, n - i) + 1):
-                lp = log_p.get(run[i : i + length])
-                if lp is None:
-                    if length > 1:
-                        continue
-                    lp = unknown
-                score = lp + best[i + length]
-                if top is None or score >= top - tol:
-                    if top is None or score > top + tol or length > top_len:
+            for length in range(2, min(max_len, n - i) + 1):
+                lp = get(run[i : i + length])
+                if lp is not None:
+                    score = lp + best[i + length]
+                    if score >= top - tol:
                         top, top_len = score, length
             best[i] = top
             step[i] = top_len

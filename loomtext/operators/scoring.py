@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import scoring as sx
@@ -184,14 +184,13 @@ def per_class_recall(scored: DataFrame, head: Head) -> DataFrame:
 def full_batches(scored: DataFrame, batch_size: int = 16) -> DataFrame:
     """Rows of batches holding exactly ``batch_size`` rows.
 
-    A per-batch window: batches are small, so every window partition is too.
+    Batch sizes come from a hash aggregate (map-side combined); the rows are
+    then semi-joined with the ids of full batches, so an oversized batch id
+    is dropped before it can weigh on any task.
     """
-    w = Window.partitionBy("batch_id")
-    return (
-        scored.withColumn("_batch_rows", F.count(F.lit(1)).over(w))
-        .where(F.col("_batch_rows") == batch_size)
-        .drop("_batch_rows")
-    )
+    sizes = scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_batch_rows"))
+    full = sizes.where(F.col("_batch_rows") == batch_size).select("batch_id")
+    return scored.join(full, "batch_id", "left_semi")
 
 
 def linear_logits(df: DataFrame, head: Head, vector: str = "vector") -> DataFrame:

@@ -169,6 +169,28 @@ SELECT label, 'not_used', CAST(0 AS BIGINT) FROM listed WHERE label NOT IN (SELE
 """
 
 
+COPY_CHUNK = 100_000
+
+
+def repeated_copies(df: DataFrame, cols: list[str], chunk: int = COPY_CHUNK) -> DataFrame:
+    """One row for each exact copy of a row beyond its first occurrence.
+
+    Copies are counted by a hash aggregate on the whole row (map-side
+    combined, so a row repeated a billion times costs one counter per task).
+    The n - 1 copies are then emitted in two levels: one row per chunk of at
+    most ``chunk`` copies, dealt across tasks, and each chunk is exploded
+    where it lands, so no single task emits a hot row's copies alone.
+    """
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    extra = F.col("_n") - 1
+    chunks = counts.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((extra - 1) / chunk).cast("bigint")))
+    )
+    spread = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism, "_chunk", *cols)
+    size = F.least(F.lit(chunk).cast("bigint"), extra - F.col("_chunk") * chunk)
+    return spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).select(*cols)
+
+
 def validate(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(failing rows with a reason each, rows that pass every check).
 
@@ -180,13 +202,7 @@ def validate(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
     cols = ["gid", "label", "text"]
     null_label = corpus.where(F.col("label").isNull()).withColumn("reason", F.lit("null_label"))
     blank = corpus.where(is_blank(F.col("text"))).withColumn("reason", F.lit("blank_text"))
-    copies = (
-        corpus.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))))
-        .select(*cols, F.lit("repeated_row").alias("reason"))
-    )
+    copies = repeated_copies(corpus, cols).withColumn("reason", F.lit("repeated_row"))
     bad_gids = lab.conflicting_labels(corpus.select("gid", "label")).select("gid")
     conflicting = corpus.join(bad_gids, "gid", "left_semi").withColumn(
         "reason", F.lit("conflicting_gid")
