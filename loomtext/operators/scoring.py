@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from ..functions import scoring as sx
 from ..session import collect_bounded
@@ -193,9 +196,37 @@ def full_batches(scored: DataFrame, batch_size: int = 16) -> DataFrame:
     return scored.join(full, "batch_id", "left_semi")
 
 
+# Heads up to this many weights are inlined into the plan as literals; wider
+# ones are shipped once as a broadcast and applied with NumPy on Arrow batches.
+INLINE_HEAD_WEIGHTS = 20_000
+
+
 def linear_logits(df: DataFrame, head: Head, vector: str = "vector") -> DataFrame:
     """Add logits z = W v + b (double precision); a null vector gives null."""
-    return df.withColumn("logits", sx.linear_logits_expr(F.col(vector), head.weights, head.biases))
+    size = sum(len(w) for w in head.weights)
+    if size <= INLINE_HEAD_WEIGHTS:
+        return df.withColumn("logits", sx.linear_logits_expr(F.col(vector), head.weights, head.biases))
+    return _arrow_logits(df, head, vector)
+
+
+def _arrow_logits(df: DataFrame, head: Head, vector: str) -> DataFrame:
+    bc = df.sparkSession.sparkContext.broadcast(
+        (np.asarray(head.weights, dtype=np.float64), np.asarray(head.biases, dtype=np.float64))
+    )
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def logits_batch(vectors: pd.Series) -> pd.Series:
+        w, b = bc.value
+        out = [None] * len(vectors)
+        idx = [i for i, v in enumerate(vectors) if v is not None]
+        if idx:
+            x = np.stack([np.asarray(vectors.iloc[i], dtype=np.float64) for i in idx])
+            z = x @ w.T + b
+            for i, row in zip(idx, z):
+                out[i] = row.tolist()
+        return pd.Series(out)
+
+    return df.withColumn("logits", logits_batch(F.col(vector)))
 
 
 def predict(df: DataFrame, head: Head, vector: str = "vector") -> DataFrame:
