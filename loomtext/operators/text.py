@@ -244,3 +244,24 @@ def count_tokens(df: DataFrame, text: Column, tables: TokenizerTables) -> DataFr
 
     partial = df.select(text.alias("text")).mapInPandas(count_batches, "token string, n long")
     return partial.groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def filter_scorable(df: DataFrame, text_col: str = "text", min_chars: int = 3) -> DataFrame:
+    """Rows whose text has at least ``min_chars`` code points once stripped; text kept unstripped."""
+    from ..functions.text import strip_ws
+
+    text = F.col(text_col)
+    return df.where(text.isNotNull() & (F.length(strip_ws(text)) >= min_chars))
+
+
+def tokens_to_ids_column(df: DataFrame, tokens: Column, tables: TokenizerTables) -> Column:
+    """Vocabulary ids of an array<string> token column; unknown tokens get [UNK]."""
+    bc, _ = _payload(df, tables)
+    unk = tables.unk_id
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def lookup_batch(token_lists: pd.Series) -> pd.Series:
+        get = _worker_tokenizer(bc).vocab.get
+        return pd.Series([None if t is None else [get(x, unk) for x in t] for t in token_lists])
+
+    return lookup_batch(tokens)

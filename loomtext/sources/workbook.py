@@ -165,6 +165,68 @@ def parse_review_workbook(file_name: str, content: bytes, sheet: str = REVIEW_SH
     return frame
 
 
+def parse_sheet(
+    file_name: str, content: bytes, sheet: str, schema: StructType, header_map: dict[str, str]
+) -> pd.DataFrame:
+    """Rows of any named sheet: header cells mapped to schema fields by ``header_map``.
+
+    ``file_name`` and ``row_no`` are filled when the schema has them; other
+    fields take the cell under their header, cast to the field's type.
+    """
+    rows = read_sheet_rows(content, sheet)
+    out = {f.name: [] for f in schema.fields}
+    if not rows:
+        return pd.DataFrame(out)
+    header_r, header = rows[0]
+    position = {str(h): i for i, h in enumerate(header) if h is not None}
+    missing = [h for h in header_map if h not in position]
+    if missing:
+        raise ValueError(f"{file_name}: sheet {sheet!r} lacks columns {missing}")
+    for r, cells in rows[1:]:
+        if all(c is None for c in cells):
+            continue
+        for f in schema.fields:
+            if f.name == "file_name":
+                out[f.name].append(file_name)
+            elif f.name == "row_no" and "row_no" not in header_map.values():
+                out[f.name].append(r - header_r)
+            else:
+                h = next(k for k, v in header_map.items() if v == f.name)
+                v = cells[position[h]] if position[h] < len(cells) else None
+                out[f.name].append(_as_long(v) if isinstance(f.dataType, LongType) else _as_string(v))
+    frame = pd.DataFrame(out)
+    for f in schema.fields:
+        if isinstance(f.dataType, LongType):
+            frame[f.name] = frame[f.name].astype("Int64")
+    return frame
+
+
+def read_workbook_sheet(
+    spark: SparkSession, folder: str, sheet: str, schema: StructType, header_map: dict[str, str]
+) -> DataFrame:
+    """One named sheet from every workbook (*.xlsx) of a folder, as one table.
+
+    ``header_map`` maps header cells to schema fields; a ``file_name`` field
+    receives the workbook's name and a ``row_no`` field the 1-based data row.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                yield parse_sheet(os.path.basename(path), bytes(content), sheet, schema, header_map)
+
+    return files.select("path", "content").mapInPandas(parse, schema)
+
+
+# Header cell and row number of the class-list sheet ("share of errors per class").
+CLASS_LIST_SHEET = "分类错误率占比"
+CLASS_LIST_HEADER = {"所有分类": "label"}
+CLASS_LIST_SCHEMA = StructType(
+    [StructField("file_name", StringType(), False), StructField("row_no", LongType(), False), StructField("label", StringType(), True)]
+)
+
+
 def read_review_workbooks(spark: SparkSession, folder: str, sheet: str = REVIEW_SHEET) -> DataFrame:
     """All review workbooks (*.xlsx) of a folder as one table with a declared schema."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)

@@ -103,3 +103,17 @@ def test_corrected_corpus_columns(spark):
     assert got[1] == (11, "农业", "标题\n二")
     assert [c for c in training_corpus(df).columns] == ["gid", "label", "text"]
     assert training_corpus(df).where(F.col("label").isNull()).count() == 1
+
+
+def test_named_sheet_with_header_map(spark, scratch):
+    from loomtext.sources.workbook import CLASS_LIST_HEADER, CLASS_LIST_SCHEMA, CLASS_LIST_SHEET, read_workbook_sheet
+
+    # made up for the test: a class list with a repeat, a padded name and an empty cell
+    names = ["公益", "物流", "公益", "装修 ", None, "航海"]
+    data = workbook_bytes(CLASS_LIST_SHEET, ["所有分类"], [[n] for n in names])
+    os.makedirs(f"{scratch}/lists")
+    with open(f"{scratch}/lists/classes.xlsx", "wb") as fh:
+        fh.write(data)
+    got = read_workbook_sheet(spark, f"{scratch}/lists", CLASS_LIST_SHEET, CLASS_LIST_SCHEMA, CLASS_LIST_HEADER)
+    rows = sorted((r.row_no, r.label) for r in got.collect())
+    assert rows == [(1, "公益"), (2, "物流"), (3, "公益"), (4, "装修 "), (6, "航海")]

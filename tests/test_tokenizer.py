@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -148,3 +149,28 @@ def test_vocabulary_dictionary_rules(spark):
     vocab = spark.createDataFrame([(0, "[PAD]"), (1, "天气"), (2, "好")], "token_id int, token string")
     got = {r.word: r.freq for r in tx.segmenter_dictionary(seg, vocab).collect()}
     assert got == {"天气": 9.0, "很好": 1.0, "[PAD]": 1.0, "好": 1.0}
+
+
+def test_token_column_lookup_and_scorable_filter(spark):
+    tables = _tables()
+    df = spark.createDataFrame([(1, ["天气", "x", "[SEP]"]), (2, None), (3, [])], "gid long, tokens array<string>")
+    got = {r.gid: r.ids for r in df.select("gid", tx.tokens_to_ids_column(df, F.col("tokens"), tables).alias("ids")).collect()}
+    assert got == {1: [5, 1, 3], 2: None, 3: []}
+    texts = spark.createDataFrame([(1, " ab "), (2, " abc "), (3, None), (4, "　天气好　")], "gid long, text string")
+    assert sorted(r.gid for r in tx.filter_scorable(texts).collect()) == [2, 4]
+
+
+def test_text_to_prediction_composition(spark):
+    from loomtext.operators.encoder import HashedEncoderFactory, predict_texts
+    from loomtext.operators.scoring import Head
+
+    tables = _tables()
+    rng = np.random.default_rng(0)
+    head = Head(["x", "y", "z"], weights=rng.standard_normal((3, 8)).tolist(), biases=[0.0, 0.1, -0.1])
+    df = spark.createDataFrame([(1, "今天天气很好"), (2, "AI [SEP] 好"), (3, None)], "gid long, text string")
+    out = {r.gid: r for r in predict_texts(df, tables, HashedEncoderFactory(len(VOCAB), 8, 1), head, 8, max_length=8).collect()}
+    assert out[3].predicted is None
+    for gid in (1, 2):
+        assert sum(out[gid].probs) == pytest.approx(1.0)
+        assert out[gid].label_probs[out[gid].predicted] == pytest.approx(out[gid].prob)
+        assert out[gid].prob == pytest.approx(max(out[gid].probs))

@@ -207,3 +207,9 @@ def test_wide_heads_score_on_arrow_batches(spark, monkeypatch):
     for gid in (1, 3):
         assert arrow[gid] == pytest.approx(inline[gid])
     assert inline[1] == pytest.approx([3.1, -0.3, 0.3])
+
+
+def test_split_summary_of_a_tagged_table(spark):
+    df = spark.createDataFrame([("train",)] * 35 + [("test",)] * 9, "split string")
+    got = {r.split: (r.n_rows, r.n_batches, r.n_batch_rows) for r in sampling.split_summary(df).collect()}
+    assert got == {"train": (35, 2, 32), "test": (9, 0, 0)}
