@@ -138,3 +138,17 @@ def unlisted_labels(corpus: DataFrame, listed: DataFrame, label_col: str = "labe
         "label", F.lit("not_used").alias("status"), F.lit(0).cast("bigint").alias("n_rows")
     )
     return not_listed.unionByName(not_used)
+
+
+def text_label_conflicts(df: DataFrame, text_col: str = "text", label_col: str = "label") -> DataFrame:
+    """Texts filed under two or more distinct non-null labels: text, n_rows, labels (sorted).
+
+    Grouping first by (text, label) collapses copies map-side, so a text
+    repeated across a third of the corpus still reaches the second grouping
+    as one row per label.
+    """
+    per_label = df.where(F.col(text_col).isNotNull()).groupBy(text_col, label_col).agg(F.count(F.lit(1)).alias("_n"))
+    per_text = per_label.groupBy(text_col).agg(
+        F.sum("_n").alias("n_rows"), F.sort_array(F.collect_list(label_col)).alias("labels")
+    )
+    return per_text.where(F.size("labels") >= 2).select(F.col(text_col).alias("text"), "n_rows", "labels")

@@ -60,3 +60,28 @@ def class_list_lines(class_list: DataFrame, order_col: str = "row_no", label_col
     rows = class_list.where(F.col(label_col).isNotNull())
     w = Window.orderBy(order_col)
     return rows.select(F.row_number().over(w).cast("bigint").alias("line_no"), F.col(label_col).alias("label"))
+
+
+def workbook_error_rates(df: DataFrame) -> DataFrame:
+    """Per workbook: rows reviewed, rows flagged as wrong and the error share in percent."""
+    flagged = ~F.coalesce(F.col("flag") == F.lit(CONFIRMED), F.lit(False))
+    agg = df.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(flagged).alias("n_flagged"))
+    return agg.withColumn("error_pct", F.col("n_flagged").cast("double") / F.col("n_rows").cast("double") * 100)
+
+
+def rereviews(df: DataFrame) -> DataFrame:
+    """Headline ids reviewed more than once: rows, workbooks, final labels, and
+    whether the reviews disagree (two or more distinct final labels, null counting as one)."""
+    final = correct_labels(df)
+    per_label = final.groupBy("gid", "label").agg(
+        F.count(F.lit(1)).alias("_n"), F.collect_set("file_name").alias("_files")
+    )
+    per_gid = per_label.groupBy("gid").agg(
+        F.sum("_n").alias("n_rows"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_files")))).cast("bigint").alias("n_files"),
+        F.sort_array(F.collect_list("label")).alias("labels"),
+        F.count(F.lit(1)).alias("_n_final"),
+    )
+    return per_gid.where(F.col("n_rows") > 1).select(
+        "gid", "n_rows", "n_files", "labels", (F.col("_n_final") > 1).alias("changed")
+    )

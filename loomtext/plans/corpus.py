@@ -250,3 +250,14 @@ SELECT CAST(row_number() OVER (ORDER BY gid, label NULLS FIRST, text NULLS FIRST
        gid, label, text
 FROM headlines ORDER BY gid, label NULLS FIRST, text NULLS FIRST LIMIT 5
 """
+
+
+def text_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identical headline texts filed under different labels."""
+    return lab.text_label_conflicts(_corpus(spark, tables_dir).select("label", "text"))
+
+
+TEXT_LABEL_CONFLICTS_SQL = """
+SELECT text, count(*) AS n_rows, list_sort(list_distinct(list(label))) AS labels
+FROM headlines WHERE text IS NOT NULL GROUP BY text HAVING count(DISTINCT label) >= 2
+"""

@@ -80,3 +80,30 @@ def export_class_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXPORT_CLASS_LIST_SQL = """
 SELECT row_number() OVER (ORDER BY row_no) AS line_no, label FROM class_list WHERE label IS NOT NULL
 """
+
+
+def workbook_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review workbook (one per week): rows reviewed, rows flagged wrong, error share."""
+    return rv.workbook_error_rates(read_table(spark, tables_dir, "review_rows"))
+
+
+WORKBOOK_ERROR_RATES_SQL = """
+SELECT file_name, count(*) AS n_rows, count(*) FILTER (WHERE NOT coalesce(flag = '否', false)) AS n_flagged,
+       CAST(count(*) FILTER (WHERE NOT coalesce(flag = '否', false)) AS DOUBLE) / count(*) * 100 AS error_pct
+FROM review_rows GROUP BY file_name
+"""
+
+
+def review_rereviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headlines reviewed more than once, and whether their final labels disagree."""
+    return rv.rereviews(read_table(spark, tables_dir, "review_rows"))
+
+
+REVIEW_REREVIEWS_SQL = """
+WITH f AS (SELECT gid, file_name, CASE WHEN flag = '否' THEN assigned ELSE corrected END AS label FROM review_rows),
+g AS (SELECT gid, count(*) AS n_rows, count(DISTINCT file_name) AS n_files,
+             list_sort(list_distinct(list(label))) AS labels,
+             count(DISTINCT coalesce(label, chr(0))) AS n_final
+      FROM f GROUP BY gid)
+SELECT gid, n_rows, n_files, labels, n_final > 1 AS changed FROM g WHERE n_rows > 1
+"""

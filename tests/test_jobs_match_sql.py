@@ -53,6 +53,9 @@ JOBS = [
     (review, "review_error_rates"),
     (review, "correction_changes"),
     (review, "export_class_list"),
+    (review, "workbook_error_rates"),
+    (review, "review_rereviews"),
+    (corpus, "text_label_conflicts"),
     (model, "train_step"),
     (model, "checkpoint_round_trip"),
 ]
