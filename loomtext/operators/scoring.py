@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from ..functions import scoring as sx
-from ..session import collect_bounded
+from ..session import collect_bounded, ship_package
 
 MAX_CLASSES = 100_000
 
@@ -210,6 +210,7 @@ def linear_logits(df: DataFrame, head: Head, vector: str = "vector") -> DataFram
 
 
 def _arrow_logits(df: DataFrame, head: Head, vector: str) -> DataFrame:
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(
         (np.asarray(head.weights, dtype=np.float64), np.asarray(head.biases, dtype=np.float64))
     )

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from ..functions import tokenizer as tk
 from ..functions.text import SPECIAL_TOKENS
-from ..session import collect_bounded
+from ..session import collect_bounded, ship_package
 
 MAX_VOCAB_ROWS = 2_000_000
 MAX_DICTIONARY_ROWS = 5_000_000
@@ -85,6 +85,7 @@ def load_tokenizer(
 
 
 def _payload(df: DataFrame, tables: TokenizerTables):
+    ship_package(df.sparkSession)
     sc = df.sparkSession.sparkContext
     return sc.broadcast((tables.key, tables)), tables.key
 

@@ -332,7 +332,7 @@ def embed_texts(spark: SparkSession, tables_dir: str, batch_size: int = 16) -> D
 class TextModel:
     """Hashed-token naive Bayes fitted on the train split of the corpus."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, num_features: int = 1 << 18):
+    def __init__(self, spark: SparkSession, tables_dir: str, num_features: int = 1 << 16):
         from ..operators import text as tx
 
         self.tables = text_jobs.tokenizer_tables(spark, tables_dir)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +69,33 @@ def spread_for_python(df: DataFrame, min_partitions: int | None = None) -> DataF
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Operators that run Python in tasks pickle functions by reference, so
+    executors must import ``loomtext``.  When it is installed into the
+    interpreter's site-packages it already can be; otherwise the package is
+    zipped once per application and handed to ``SparkContext.addPyFile``,
+    which distributes it like ``spark-submit --py-files``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" not in package_dir and "dist-packages" not in package_dir:
+        parent = os.path.dirname(package_dir)
+        archive = os.path.join(tempfile.mkdtemp(prefix="loomtext-py-"), "loomtext.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..session import ship_package
+
 # Name of the review sheet ("classified data summary") and its header:
 # gid, day, headline title, assigned class, "is it wrong?", correct class.
 REVIEW_SHEET = "分类数据汇总"
@@ -209,6 +211,7 @@ def read_workbook_sheet(
     ``header_map`` maps header cells to schema fields; a ``file_name`` field
     receives the workbook's name and a ``row_no`` field the 1-based data row.
     """
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -229,6 +232,7 @@ CLASS_LIST_SCHEMA = StructType(
 
 def read_review_workbooks(spark: SparkSession, folder: str, sheet: str = REVIEW_SHEET) -> DataFrame:
     """All review workbooks (*.xlsx) of a folder as one table with a declared schema."""
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -342,5 +346,6 @@ def export_review_workbooks(review: DataFrame, folder: str, sheet: str = REVIEW_
             fh.write(data)
         return pd.DataFrame({"file_name": [name], "n_rows": [len(rows)]})
 
+    ship_package(review.sparkSession)
     written = review.select(*cols).groupBy("file_name").applyInPandas(build, "file_name string, n_rows long")
     return written.count()
