@@ -196,9 +196,10 @@ def full_batches(scored: DataFrame, batch_size: int = 16) -> DataFrame:
     return scored.join(full, "batch_id", "left_semi")
 
 
-# Heads up to this many weights are inlined into the plan as literals; wider
-# ones are shipped once as a broadcast and applied with NumPy on Arrow batches.
-INLINE_HEAD_WEIGHTS = 20_000
+# Heads up to this many weights are inlined into the plan as literals; larger
+# ones are shipped once as a broadcast and applied with NumPy on Arrow
+# batches, which beats interpreted higher-order functions by a wide margin.
+INLINE_HEAD_WEIGHTS = 256
 
 
 def linear_logits(df: DataFrame, head: Head, vector: str = "vector") -> DataFrame:
@@ -222,7 +223,12 @@ def _arrow_logits(df: DataFrame, head: Head, vector: str) -> DataFrame:
         idx = [i for i, v in enumerate(vectors) if v is not None]
         if idx:
             x = np.stack([np.asarray(vectors.iloc[i], dtype=np.float64) for i in idx])
-            z = x @ w.T + b
+            # Accumulate left to right over the components, exactly as the
+            # SQL fold does, so both paths give the same doubles.
+            z = np.zeros((len(idx), w.shape[0]))
+            for j in range(w.shape[1]):
+                z += x[:, j : j + 1] * w[:, j]
+            z += b
             for i, row in zip(idx, z):
                 out[i] = row.tolist()
         return pd.Series(out)

@@ -200,12 +200,13 @@ def test_scorable_text(spark):
 def test_wide_heads_score_on_arrow_batches(spark, monkeypatch):
     head = sc.Head(["a", "b", "c"], weights=[[1.0, 2.0], [0.5, -1.0], [0.0, 0.0]], biases=[0.1, 0.2, 0.3])
     df = spark.createDataFrame([(1, [1.0, 1.0]), (2, None), (3, [2.0, -1.0])], "gid long, vector array<float>")
+    monkeypatch.setattr(sc, "INLINE_HEAD_WEIGHTS", 10_000)
     inline = {r.gid: r.logits for r in sc.linear_logits(df, head).collect()}
     monkeypatch.setattr(sc, "INLINE_HEAD_WEIGHTS", 1)
     arrow = {r.gid: r.logits for r in sc.linear_logits(df, head).collect()}
     assert inline[2] is None and arrow[2] is None
     for gid in (1, 3):
-        assert arrow[gid] == pytest.approx(inline[gid])
+        assert arrow[gid] == inline[gid]
     assert inline[1] == pytest.approx([3.1, -0.3, 0.3])
 
 
