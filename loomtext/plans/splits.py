@@ -79,10 +79,10 @@ FROM headlines
 
 def seeded_shuffle(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Stratified split, then a seeded position 1..m within each split."""
-    split = sampling.stratified_split(
-        _corpus(spark, tables_dir).select("gid", "label"), test_size=TEST_SIZE, seed=SPLIT_SEED
-    )
-    shuffled = sampling.seeded_shuffle(split, ["split"], seed=seed, key_cols=["gid", "label"])
+    rows = _corpus(spark, tables_dir).select("gid", "label").where(F.col("label").isNotNull())
+    digits = sampling.key_digits(rows, None)
+    split = sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SPLIT_SEED, hex_digits=digits)
+    shuffled = sampling.seeded_shuffle(split, ["split"], seed=seed, key_cols=["gid", "label"], hex_digits=digits)
     return shuffled.select("gid", "label", "split", F.col("pos").cast("bigint"))
 
 
@@ -200,9 +200,10 @@ def training_set(
     labelled, _ = lab.split_null_labels(corpus.select("gid", "label"))
     kept, _ = lab.drop_rare_labels(labelled, "label", min_count)
     dictionary = lab.label_dictionary(kept, min_count=0)
-    split = sampling.stratified_split(kept, test_size=test_size, seed=seed, cap=cap)
+    digits = sampling.key_digits(kept, None)
+    split = sampling.stratified_split(kept, test_size=test_size, seed=seed, cap=cap, hex_digits=digits)
     shuffled = sampling.seeded_shuffle(
-        split, ["split"], seed=seed, key_cols=["gid", "label"], pos_col="_pos", total_col="_m"
+        split, ["split"], seed=seed, key_cols=["gid", "label"], pos_col="_pos", total_col="_m", hex_digits=digits
     )
     batched = sampling.batch_columns(shuffled, "_pos", "_m", batch_size, drop_last=True)
     return batched.join(dictionary.select("label", "label_id", "weight"), "label").select(
@@ -211,13 +212,23 @@ def training_set(
 
 
 def report_corpus(corpus: DataFrame, min_count: int) -> None:
-    """Log shape and label counts before and after the rare-label filter."""
-    kept, removed = lab.drop_rare_labels(corpus, "label", min_count)
-    for stage, frame in (("before", corpus), ("after", kept)):
-        row = lab.profile(frame, stage=stage).collect()[0]
-        log.info("%s: %d rows, %d columns, %d labels", stage, row.n_rows, row.n_columns, row.n_labels)
-    for row in removed.orderBy("label").collect():
-        log.info("removed label %r with %d rows", row["label"], row["n"])
+    """Log shape and label counts before and after the rare-label filter.
+
+    Everything comes from one per-label count (null labels as their own
+    group), which is small enough to read on the driver.
+    """
+    counts = {
+        r["label"]: r["n"]
+        for r in corpus.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    n_null = counts.pop(None, 0)
+    kept = {k: n for k, n in counts.items() if n >= min_count}
+    n_cols = len(corpus.columns)
+    log.info("before: %d rows, %d columns, %d labels", sum(counts.values()) + n_null, n_cols, len(counts))
+    log.info("after: %d rows, %d columns, %d labels", sum(kept.values()) + n_null, n_cols, len(kept))
+    for label in sorted(set(counts) - set(kept)):
+        log.info("removed label %r with %d rows", label, counts[label])
+    log.info("rows set aside with a null label: %d", n_null)
 
 
 def build_training_set(
@@ -229,17 +240,20 @@ def build_training_set(
 ) -> DataFrame:
     """Read the corpus CSV, report it, and write the split and batch table.
 
-    Rows with a null label are set aside (counted in the log).  The result is
-    written as Parquet below the shared folder (or ``out_path``) and read back,
-    so later stages start from a table, not from the lineage.
+    The CSV is parsed once into a Parquet table below the shared folder;
+    the report and the split read that table, so later passes scan only the
+    columns they need.  Rows with a null label are set aside (counted in the
+    log).  The result is written as Parquet (below the shared folder, or at
+    ``out_path``) and read back, so later stages start from a table.
     """
     from ..sources.csv import read_labeled_csv
 
-    corpus = read_labeled_csv(spark, corpus_csv)
+    work = new_work_path(spark, "training_set")
+    read_labeled_csv(spark, corpus_csv).write.parquet(f"{work}/corpus")
+    corpus = spark.read.parquet(f"{work}/corpus")
     report_corpus(corpus, min_count)
-    log.info("rows set aside with a null label: %d", corpus.where(F.col("label").isNull()).count())
     table = training_set(corpus, min_count=min_count, cap=cap)
-    path = out_path or new_work_path(spark, "training_set")
+    path = out_path or f"{work}/table"
     table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
