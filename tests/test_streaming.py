@@ -31,3 +31,26 @@ def test_intake_equals_batch_across_restart(spark, scratch):
     batch = feed.where(live.scorable(F.col("text")))
     assert sorted(final.collect()) == sorted(batch.collect())
     assert sorted(r.line_id for r in final.collect()) == [1, 4, 5, 6]
+
+
+def test_scoring_and_counts_equal_batch_across_restart(spark, tables, scratch):
+    from loomtext.plans.model import TextModel
+
+    model = TextModel(spark, tables)
+    feed = spark.read.parquet(f"{tables}/live_texts.parquet")
+    landing = f"{scratch}/landing"
+    mid = feed.agg(F.percentile_approx("line_id", 0.5)).collect()[0][0]
+    first, second = feed.where(F.col("line_id") <= mid), feed.where(F.col("line_id") > mid)
+    first.write.parquet(landing)
+    live.run_scoring(spark, landing, f"{scratch}/scored", f"{scratch}/ck1", model.score)
+    live.run_prediction_counts(spark, landing, f"{scratch}/counts", f"{scratch}/ck2", model.score)
+    second.write.mode("append").parquet(landing)
+    scored = live.run_scoring(spark, landing, f"{scratch}/scored", f"{scratch}/ck1", model.score)
+    counts = live.run_prediction_counts(spark, landing, f"{scratch}/counts", f"{scratch}/ck2", model.score)
+
+    batch = model.score(live.scorable_lines(feed))
+    got = sorted((r.line_id, r.predicted, round(r.prob, 9)) for r in scored.collect())
+    want = sorted((r.line_id, r.predicted, round(r.prob, 9)) for r in batch.collect())
+    assert got == want
+    want_counts = {r.predicted: r.n for r in batch.groupBy("predicted").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {r.predicted: r.n for r in counts.collect()} == want_counts
