@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import labels as lab
 from ..operators import sampling
-from ..session import new_work_path, read_table
+from ..session import materialize, new_work_path, read_table
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,9 @@ def seeded_shuffle(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED)
     """Stratified split, then a seeded position 1..m within each split."""
     rows = _corpus(spark, tables_dir).select("gid", "label").where(F.col("label").isNotNull())
     digits = sampling.key_digits(rows, None)
-    split = sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SPLIT_SEED, hex_digits=digits)
+    split = materialize(
+        sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SPLIT_SEED, hex_digits=digits), "split"
+    )
     shuffled = sampling.seeded_shuffle(split, ["split"], seed=seed, key_cols=["gid", "label"], hex_digits=digits)
     return shuffled.select("gid", "label", "split", F.col("pos").cast("bigint"))
 
@@ -201,7 +203,9 @@ def training_set(
     kept, _ = lab.drop_rare_labels(labelled, "label", min_count)
     dictionary = lab.label_dictionary(kept, min_count=0)
     digits = sampling.key_digits(kept, None)
-    split = sampling.stratified_split(kept, test_size=test_size, seed=seed, cap=cap, hex_digits=digits)
+    split = materialize(
+        sampling.stratified_split(kept, test_size=test_size, seed=seed, cap=cap, hex_digits=digits), "split"
+    )
     shuffled = sampling.seeded_shuffle(
         split, ["split"], seed=seed, key_cols=["gid", "label"], pos_col="_pos", total_col="_m", hex_digits=digits
     )

@@ -99,3 +99,15 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, parent))
         sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    Cuts the lineage (a lost executor costs a re-read, not a recomputation)
+    and lets several consumers share one computation; the written files also
+    give the planner exact sizes.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
