@@ -187,7 +187,8 @@ class TrainingRun:
         labelled_split(spark, tables_dir).write.parquet(f"{self.work}/rows")
         rows = spark.read.parquet(f"{self.work}/rows")
         train = rows.where(F.col("split") == "train")
-        index, self.labels = _index_of(train)
+        # Classes are indexed over all trainable rows, as the label index is.
+        index, self.labels = _index_of(rows)
         encoded = lab.encode_labels(rows, index).select(
             "gid", "label", "split", F.col("vector").alias("features"), "label_id"
         )
