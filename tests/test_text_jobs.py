@@ -12,7 +12,7 @@ from loomtext.plans import text as jobs
 
 
 @pytest.fixture(scope="module")
-def reference(tables):
+def plain_python(tables):
     """Tokens of every headline computed row by row in the test process."""
     con = duckdb.connect()
     rows = con.execute(f"SELECT gid, label, text FROM '{tables}/headlines.parquet'").fetchall()
@@ -27,8 +27,8 @@ def reference(tables):
     return tok, vocab, tokens
 
 
-def test_tokenize_and_encode_match(spark, tables, reference):
-    tok, vocab, tokens = reference
+def test_tokenize_and_encode_match(spark, tables, plain_python):
+    tok, vocab, tokens = plain_python
     got = Counter((r.gid, tuple(r.tokens) if r.tokens is not None else None) for r in jobs.tokenize_text(spark, tables).collect())
     want = Counter((gid, tuple(t) if t is not None else None) for gid, _, _, t in tokens)
     assert got == want
@@ -46,8 +46,8 @@ def test_tokenize_and_encode_match(spark, tables, reference):
     assert encoded == expected
 
 
-def test_token_statistics_match(spark, tables, reference):
-    _, vocab, tokens = reference
+def test_token_statistics_match(spark, tables, plain_python):
+    _, vocab, tokens = plain_python
     unk = vocab["[UNK]"]
     per_label = {}
     for _, label, text, t in tokens:
@@ -66,8 +66,8 @@ def test_token_statistics_match(spark, tables, reference):
     assert trunc == {k: (v[0], v[3], v[4]) for k, v in per_label.items()}
 
 
-def test_quantiles_within_one_percent_rank(spark, tables, reference):
-    counts = sorted(len(t) for _, _, text, t in reference[2] if text is not None)
+def test_quantiles_within_one_percent_rank(spark, tables, plain_python):
+    counts = sorted(len(t) for _, _, text, t in plain_python[2] if text is not None)
     n = len(counts)
     for r in jobs.token_length_quantiles(spark, tables).collect():
         below = sum(1 for c in counts if c < r.tokens)
@@ -76,8 +76,8 @@ def test_quantiles_within_one_percent_rank(spark, tables, reference):
         assert below <= (r.q + 0.01) * n and at_most >= (r.q - 0.01) * n
 
 
-def test_top_tokens_are_exact(spark, tables, reference):
-    counts = Counter(x for _, _, text, t in reference[2] if text is not None for x in t)
+def test_top_tokens_are_exact(spark, tables, plain_python):
+    counts = Counter(x for _, _, text, t in plain_python[2] if text is not None for x in t)
     got = {r.token: r.est_count for r in jobs.approx_token_frequencies(spark, tables).collect()}
     assert len(got) == 100
     assert all(counts[k] == v for k, v in got.items())
@@ -85,8 +85,8 @@ def test_top_tokens_are_exact(spark, tables, reference):
     assert all(k in got for k, v in counts.items() if v > hundredth)
 
 
-def test_vocabulary_from_the_corpus(spark, tables, reference):
-    tok, _, tokens = reference
+def test_vocabulary_from_the_corpus(spark, tables, plain_python):
+    tok, _, tokens = plain_python
     counts = Counter()
     for _, _, text, _ in tokens:
         if text is None:
@@ -106,8 +106,8 @@ def test_vocabulary_from_the_corpus(spark, tables, reference):
     assert got[5:] == [(i + 5, t, n) for i, (t, n) in enumerate(ranked)]
 
 
-def test_segment_words_match_and_rejoin(spark, tables, reference):
-    tok, _, tokens = reference
+def test_segment_words_match_and_rejoin(spark, tables, plain_python):
+    tok, _, tokens = plain_python
     want = Counter((gid, tuple(tok.segmenter.words(text)) if text is not None else None) for gid, _, text, _ in tokens)
     got = Counter((r.gid, tuple(r.words) if r.words is not None else None) for r in jobs.segment_words(spark, tables).collect())
     assert got == want
