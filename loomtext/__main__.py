@@ -1,4 +1,4 @@
-"""Command line: run the team's jobs with ``python -m loomtext`` or ``spark-submit``.
+"""Command line: run the team's jobs with ``python -m loomtext``.
 
     python -m loomtext prepare  WORKBOOKS_DIR            # review workbooks -> corpus CSV
     python -m loomtext split    CORPUS_CSV               # corpus CSV -> split and batch table
