@@ -9,8 +9,8 @@
 
 Every command prints where its output was written (below
 ``spark.checkpoint.dir``, or ``--out``) and a few result rows.  The session
-comes from ``SparkSession.builder.getOrCreate()``, so cluster settings are
-those given to ``spark-submit``.
+comes from ``SparkSession.builder.getOrCreate()``, so cluster settings come
+from the environment (``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``).
 """
 
 from __future__ import annotations

@@ -128,6 +128,19 @@ class Segmenter:
         return out
 
 
+class RegexSegmenter:
+    """Dictionary-free segmenter: runs of letters or digits, otherwise single characters.
+
+    A stand-in for corpora without a word dictionary, and a cheap baseline
+    to compare a dictionary segmenter against.
+    """
+
+    _WORDS = re.compile(r"[^\W_]+|.", re.DOTALL)
+
+    def words(self, text: str) -> list[str]:
+        return self._WORDS.findall(text)
+
+
 def white_space_words(text: str) -> list[str]:
     """Pieces of the text between runs of Unicode white space, empty ones dropped."""
     return [w for w in _WS_RUNS.split(text) if w]

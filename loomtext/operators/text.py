@@ -11,6 +11,7 @@ masks) are plain JVM expressions.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -36,6 +37,9 @@ class TokenizerTables:
     freqs: dict[str, float]
     specials: tuple[str, ...] = SPECIAL_TOKENS
     lower: bool = True
+    # Optional picklable factory of a custom segmenter: any object with a
+    # ``words(text) -> list[str]`` method whose words concatenate to the text.
+    segmenter_factory: Callable[[], object] | None = None
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def id_of(self, token: str) -> int:
@@ -48,7 +52,8 @@ class TokenizerTables:
         return self.id_of("[UNK]")
 
     def build(self) -> tk.Tokenizer:
-        return tk.Tokenizer(self.vocab, tk.Segmenter(self.freqs), self.specials, self.lower)
+        segmenter = self.segmenter_factory() if self.segmenter_factory else tk.Segmenter(self.freqs)
+        return tk.Tokenizer(self.vocab, segmenter, self.specials, self.lower)
 
 
 def segmenter_dictionary(seg_dict: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -74,7 +79,9 @@ def load_tokenizer(
 ) -> TokenizerTables:
     """Collect the vocabulary and dictionary (after size checks) for broadcast."""
     vocab_rows = collect_bounded(vocab.select("token", "token_id"), MAX_VOCAB_ROWS, "vocabulary")
-    vocab_map = {r["token"]: int(r["token_id"]) for r in vocab_rows}
+    # In id order, so a token listed twice keeps its larger id, as when a
+    # vocabulary file is read line by line.
+    vocab_map = {r["token"]: int(r["token_id"]) for r in sorted(vocab_rows, key=lambda r: r["token_id"])}
     freqs: dict[str, float] = {}
     if seg_dict is not None:
         dict_rows = collect_bounded(

@@ -174,3 +174,11 @@ def test_text_to_prediction_composition(spark):
         assert sum(out[gid].probs) == pytest.approx(1.0)
         assert out[gid].label_probs[out[gid].predicted] == pytest.approx(out[gid].prob)
         assert out[gid].prob == pytest.approx(max(out[gid].probs))
+
+
+def test_custom_segmenter_hook(spark):
+    tables = tx.TokenizerTables(dict(VOCAB), {}, segmenter_factory=tk.RegexSegmenter)
+    assert tk.RegexSegmenter().words("ab1 天气!") == ["ab1", " ", "天气", "!"]
+    df = spark.createDataFrame([(1, "AI 天气")], "gid long, text string")
+    got = df.select(tx.tokens_column(df, F.col("text"), tables).alias("t")).collect()[0].t
+    assert got == ["a", "i", " ", "天气"]
