@@ -91,10 +91,17 @@ def load_tokenizer(
     return TokenizerTables(vocab_map, freqs, lower=lower)
 
 
+_BROADCASTS: dict[tuple[str, str], object] = {}
+
+
 def _payload(df: DataFrame, tables: TokenizerTables):
+    """One broadcast of the tables per application, shared by every column built from them."""
     ship_package(df.sparkSession)
     sc = df.sparkSession.sparkContext
-    return sc.broadcast((tables.key, tables)), tables.key
+    cache_key = (sc.applicationId, tables.key)
+    if cache_key not in _BROADCASTS:
+        _BROADCASTS[cache_key] = sc.broadcast((tables.key, tables))
+    return _BROADCASTS[cache_key]
 
 
 def _worker_tokenizer(bc) -> tk.Tokenizer:
@@ -109,7 +116,7 @@ def _worker_tokenizer(bc) -> tk.Tokenizer:
 
 def tokens_column(df: DataFrame, text: Column, tables: TokenizerTables) -> Column:
     """Tokens of the full tokenizer (array<string>); null text gives null."""
-    bc, _ = _payload(df, tables)
+    bc = _payload(df, tables)
 
     @F.pandas_udf(ArrayType(StringType()))
     def tokenize_batch(texts: pd.Series) -> pd.Series:
@@ -121,7 +128,7 @@ def tokens_column(df: DataFrame, text: Column, tables: TokenizerTables) -> Colum
 
 def token_ids_column(df: DataFrame, text: Column, tables: TokenizerTables) -> Column:
     """Vocabulary ids of the full tokenizer's tokens (unknown -> [UNK])."""
-    bc, _ = _payload(df, tables)
+    bc = _payload(df, tables)
     unk = tables.unk_id
 
     @F.pandas_udf(ArrayType(IntegerType()))
@@ -136,7 +143,7 @@ def token_ids_column(df: DataFrame, text: Column, tables: TokenizerTables) -> Co
 
 def words_column(df: DataFrame, text: Column, tables: TokenizerTables) -> Column:
     """Segmenter words of the text as given (no lowercasing, no special tokens)."""
-    bc, _ = _payload(df, tables)
+    bc = _payload(df, tables)
 
     @F.pandas_udf(ArrayType(StringType()))
     def words_batch(texts: pd.Series) -> pd.Series:
@@ -148,7 +155,7 @@ def words_column(df: DataFrame, text: Column, tables: TokenizerTables) -> Column
 
 def char_fallback_column(df: DataFrame, text: Column, tables: TokenizerTables) -> Column:
     """Words between white space; known words stay whole, others become characters."""
-    bc, _ = _payload(df, tables)
+    bc = _payload(df, tables)
 
     @F.pandas_udf(ArrayType(StringType()))
     def fallback_batch(texts: pd.Series) -> pd.Series:
@@ -166,7 +173,7 @@ def char_fallback_column(df: DataFrame, text: Column, tables: TokenizerTables) -
 
 def code_point_ids_column(df: DataFrame, text: Column, tables: TokenizerTables) -> Column:
     """One vocabulary id per code point of the text, unknown -> [UNK]."""
-    bc, _ = _payload(df, tables)
+    bc = _payload(df, tables)
     unk = tables.unk_id
 
     @F.pandas_udf(ArrayType(IntegerType()))
@@ -208,7 +215,7 @@ def count_vocabulary_candidates(df: DataFrame, text: Column, tables: TokenizerTa
     words are skipped.  Counting starts inside each Arrow batch, so only
     distinct candidates per batch reach the shuffle.
     """
-    bc, _ = _payload(df, tables)
+    bc = _payload(df, tables)
 
     def count_batches(batches):
         from collections import Counter
@@ -237,7 +244,7 @@ def count_vocabulary_candidates(df: DataFrame, text: Column, tables: TokenizerTa
 
 def count_tokens(df: DataFrame, text: Column, tables: TokenizerTables) -> DataFrame:
     """Occurrences of every token of the full tokenizer: (token, n), pre-counted per batch."""
-    bc, _ = _payload(df, tables)
+    bc = _payload(df, tables)
 
     def count_batches(batches):
         from collections import Counter
@@ -264,7 +271,7 @@ def filter_scorable(df: DataFrame, text_col: str = "text", min_chars: int = 3) -
 
 def tokens_to_ids_column(df: DataFrame, tokens: Column, tables: TokenizerTables) -> Column:
     """Vocabulary ids of an array<string> token column; unknown tokens get [UNK]."""
-    bc, _ = _payload(df, tables)
+    bc = _payload(df, tables)
     unk = tables.unk_id
 
     @F.pandas_udf(ArrayType(IntegerType()))
