@@ -89,6 +89,9 @@ class Segmenter:
         }
         self.unknown = -log_total
         self.max_len = max((len(w) for w in self.log_p), default=1)
+        # Proper prefixes of dictionary words: extending a piece stops as soon
+        # as no longer word can start with it, as a trie walk would.
+        self.prefixes = {w[:k] for w in self.log_p for k in range(2, len(w))}
 
     def cut_ideographs(self, run: str) -> list[str]:
         n = len(run)
@@ -97,6 +100,7 @@ class Segmenter:
         best = [0.0] * (n + 1)
         step = [1] * (n + 1)
         get, max_len, unknown, tol = self.log_p.get, self.max_len, self.unknown, SCORE_TOLERANCE
+        prefixes = self.prefixes
         for i in range(n - 1, -1, -1):
             # A single character always qualifies; longer pieces only when
             # they are dictionary words.  Lengths grow, so a score within the
@@ -104,11 +108,14 @@ class Segmenter:
             top = get(run[i], unknown) + best[i + 1]
             top_len = 1
             for length in range(2, min(max_len, n - i) + 1):
-                lp = get(run[i : i + length])
+                piece = run[i : i + length]
+                lp = get(piece)
                 if lp is not None:
                     score = lp + best[i + length]
                     if score >= top - tol:
                         top, top_len = score, length
+                if piece not in prefixes:
+                    break
             best[i] = top
             step[i] = top_len
         words, i = [], 0
