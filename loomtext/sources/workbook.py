@@ -324,6 +324,17 @@ def workbook_bytes(sheet: str, header: Sequence[str], rows: Sequence[Sequence[ob
     return buf.getvalue()
 
 
+def local_path(path: str) -> str:
+    """A path for ordinary file I/O: ``file:`` URIs become plain paths, other schemes are refused."""
+    if path.startswith("file://"):
+        return path[len("file://") :]
+    if path.startswith("file:"):
+        return path[len("file:") :]
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://", path):
+        raise ValueError(f"workbooks are written with file I/O; {path!r} needs a mounted path")
+    return path
+
+
 def export_review_workbooks(review: DataFrame, folder: str, sheet: str = REVIEW_SHEET) -> int:
     """Write one review workbook per ``file_name`` into ``folder``; returns the count.
 
@@ -332,6 +343,7 @@ def export_review_workbooks(review: DataFrame, folder: str, sheet: str = REVIEW_
     path every executor can write to.
     """
     cols = ["file_name", "row_no", *REVIEW_COLUMNS]
+    folder = local_path(folder)
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("row_no")
