@@ -57,3 +57,10 @@ def test_encoder_vectors(spark, tables):
     widths = {len(r.vector) for r in rows if r.vector is not None}
     assert widths == {64}
     assert all(again[r.gid] == r.vector for r in rows if r.vector is not None)
+
+
+def test_class_weighted_fit(spark, mid_tables):
+    rows = jobs.fit_classifier(spark, mid_tables, weighted=True).collect()
+    hits, majority = _shares(rows)
+    assert hits >= 0.85 and hits >= majority + 0.20
+    assert all(0.0 < r.prob <= 1.0 for r in rows)

@@ -117,3 +117,15 @@ def test_named_sheet_with_header_map(spark, scratch):
     got = read_workbook_sheet(spark, f"{scratch}/lists", CLASS_LIST_SHEET, CLASS_LIST_SCHEMA, CLASS_LIST_HEADER)
     rows = sorted((r.row_no, r.label) for r in got.collect())
     assert rows == [(1, "公益"), (2, "物流"), (3, "公益"), (4, "装修 "), (6, "航海")]
+
+
+def test_file_uris_become_plain_paths():
+    import pytest
+
+    from loomtext.sources.workbook import local_path
+
+    assert local_path("file:/a/b") == "/a/b"
+    assert local_path("file:///a/b") == "/a/b"
+    assert local_path("/a/b") == "/a/b"
+    with pytest.raises(ValueError):
+        local_path("hdfs://cluster/a")
