@@ -4,15 +4,28 @@ from __future__ import annotations
 
 from collections import Counter
 
+import os
+
 import duckdb
 import pytest
 
 from loomtext.functions import tokenizer as tk
 from loomtext.plans import text as jobs
 
+from .conftest import data_root
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def text_tables(request):
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
 
 @pytest.fixture(scope="module")
-def plain_python(tables):
+def plain_python(text_tables):
+    tables = text_tables
     """Tokens of every headline computed row by row in the test process."""
     con = duckdb.connect()
     rows = con.execute(f"SELECT gid, label, text FROM '{tables}/headlines.parquet'").fetchall()
@@ -27,13 +40,13 @@ def plain_python(tables):
     return tok, vocab, tokens
 
 
-def test_tokenize_and_encode_match(spark, tables, plain_python):
+def test_tokenize_and_encode_match(spark, text_tables, plain_python):
     tok, vocab, tokens = plain_python
-    got = Counter((r.gid, tuple(r.tokens) if r.tokens is not None else None) for r in jobs.tokenize_text(spark, tables).collect())
+    got = Counter((r.gid, tuple(r.tokens) if r.tokens is not None else None) for r in jobs.tokenize_text(spark, text_tables).collect())
     want = Counter((gid, tuple(t) if t is not None else None) for gid, _, _, t in tokens)
     assert got == want
     encoded = Counter(
-        (r.gid, tuple(r.input_ids) if r.input_ids else None, r.n_tokens) for r in jobs.encode_corpus(spark, tables).collect()
+        (r.gid, tuple(r.input_ids) if r.input_ids else None, r.n_tokens) for r in jobs.encode_corpus(spark, text_tables).collect()
     )
     unk, cls, sep, pad = vocab["[UNK]"], vocab["[CLS]"], vocab["[SEP]"], vocab["[PAD]"]
     expected = Counter()
@@ -46,7 +59,7 @@ def test_tokenize_and_encode_match(spark, tables, plain_python):
     assert encoded == expected
 
 
-def test_token_statistics_match(spark, tables, plain_python):
+def test_token_statistics_match(spark, text_tables, plain_python):
     _, vocab, tokens = plain_python
     unk = vocab["[UNK]"]
     per_label = {}
@@ -60,32 +73,32 @@ def test_token_statistics_match(spark, tables, plain_python):
         s[2] += unknown
         s[3] += len(t) > 43
         s[4] = max(s[4], len(t))
-    rates = {r.label: (r.n_rows, r.n_tokens, r.n_unknown) for r in jobs.unknown_token_rate(spark, tables).collect()}
+    rates = {r.label: (r.n_rows, r.n_tokens, r.n_unknown) for r in jobs.unknown_token_rate(spark, text_tables).collect()}
     assert rates == {k: tuple(v[:3]) for k, v in per_label.items()}
-    trunc = {r.label: (r.n_rows, r.n_truncated, r.max_tokens) for r in jobs.truncation_report(spark, tables).collect()}
+    trunc = {r.label: (r.n_rows, r.n_truncated, r.max_tokens) for r in jobs.truncation_report(spark, text_tables).collect()}
     assert trunc == {k: (v[0], v[3], v[4]) for k, v in per_label.items()}
 
 
-def test_quantiles_within_one_percent_rank(spark, tables, plain_python):
+def test_quantiles_within_one_percent_rank(spark, text_tables, plain_python):
     counts = sorted(len(t) for _, _, text, t in plain_python[2] if text is not None)
     n = len(counts)
-    for r in jobs.token_length_quantiles(spark, tables).collect():
+    for r in jobs.token_length_quantiles(spark, text_tables).collect():
         below = sum(1 for c in counts if c < r.tokens)
         at_most = sum(1 for c in counts if c <= r.tokens)
         assert r.tokens in counts
         assert below <= (r.q + 0.01) * n and at_most >= (r.q - 0.01) * n
 
 
-def test_top_tokens_are_exact(spark, tables, plain_python):
+def test_top_tokens_are_exact(spark, text_tables, plain_python):
     counts = Counter(x for _, _, text, t in plain_python[2] if text is not None for x in t)
-    got = {r.token: r.est_count for r in jobs.approx_token_frequencies(spark, tables).collect()}
+    got = {r.token: r.est_count for r in jobs.approx_token_frequencies(spark, text_tables).collect()}
     assert len(got) == 100
     assert all(counts[k] == v for k, v in got.items())
     hundredth = sorted(counts.values(), reverse=True)[99]
     assert all(k in got for k, v in counts.items() if v > hundredth)
 
 
-def test_vocabulary_from_the_corpus(spark, tables, plain_python):
+def test_vocabulary_from_the_corpus(spark, text_tables, plain_python):
     tok, _, tokens = plain_python
     counts = Counter()
     for _, _, text, _ in tokens:
@@ -101,15 +114,15 @@ def test_vocabulary_from_the_corpus(spark, tables, plain_python):
                 if len(w) > 1:
                     counts.update(w)
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[: 8000 - 5]
-    got = sorted((r.token_id, r.token, r.n) for r in jobs.build_vocabulary(spark, tables).collect())
+    got = sorted((r.token_id, r.token, r.n) for r in jobs.build_vocabulary(spark, text_tables).collect())
     assert got[:5] == [(0, "[PAD]", None), (1, "[UNK]", None), (2, "[CLS]", None), (3, "[SEP]", None), (4, "[MASK]", None)]
     assert got[5:] == [(i + 5, t, n) for i, (t, n) in enumerate(ranked)]
 
 
-def test_segment_words_match_and_rejoin(spark, tables, plain_python):
+def test_segment_words_match_and_rejoin(spark, text_tables, plain_python):
     tok, _, tokens = plain_python
     want = Counter((gid, tuple(tok.segmenter.words(text)) if text is not None else None) for gid, _, text, _ in tokens)
-    got = Counter((r.gid, tuple(r.words) if r.words is not None else None) for r in jobs.segment_words(spark, tables).collect())
+    got = Counter((r.gid, tuple(r.words) if r.words is not None else None) for r in jobs.segment_words(spark, text_tables).collect())
     assert got == want
     for gid, _, text, _ in tokens:
         if text is not None:
