@@ -110,3 +110,56 @@ def run_prediction_counts(
     )
     _run(query)
     return spark.read.parquet(sink_dir).select("predicted", "n")
+
+
+def run_hourly_predictions(
+    spark: SparkSession,
+    landing_dir: str,
+    sink_dir: str,
+    checkpoint_dir: str,
+    score,
+    window: str = "1 hour",
+    lateness: str = "7 hours",
+) -> DataFrame:
+    """Predicted classes per arrival-time window, with late lines counted.
+
+    An event-time window over ``arrived_at`` with a watermark of ``lateness``
+    keeps each open window's counts in the state store and drops state once
+    the watermark passes it, so state stays bounded on an endless feed.  Every
+    micro-batch appends the windows it updated, tagged with its batch id; the
+    newest row per (window, class) is the count, and a replayed batch writes
+    the same rows again, which changes nothing.
+    """
+    scored = score(scorable_lines(read_feed(spark, landing_dir)))
+    counts = (
+        scored.withWatermark("arrived_at", lateness)
+        .groupBy(F.window("arrived_at", window).alias("w"), "predicted")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        batch.select(
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "predicted",
+            F.col("n").cast("bigint"),
+            F.lit(epoch_id).cast("bigint").alias("epoch"),
+        ).write.mode("append").parquet(sink_dir)
+
+    query = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return latest_counts(spark.read.parquet(sink_dir))
+
+
+def latest_counts(changelog: DataFrame) -> DataFrame:
+    """The newest count of every (window, class) in a changelog of updates."""
+    latest = changelog.groupBy("window_start", "window_end", "predicted").agg(
+        F.max(F.struct("epoch", "n")).alias("_last")
+    )
+    return latest.select("window_start", "window_end", "predicted", F.col("_last.n").alias("n"))

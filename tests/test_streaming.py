@@ -54,3 +54,27 @@ def test_scoring_and_counts_equal_batch_across_restart(spark, tables, scratch):
     assert got == want
     want_counts = {r.predicted: r.n for r in batch.groupBy("predicted").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert {r.predicted: r.n for r in counts.collect()} == want_counts
+
+
+def test_hourly_predictions_count_late_lines(spark, scratch):
+    t0 = dt.datetime(2026, 7, 1, 10)
+    # made up for the test: lines with arrival times, one arriving five hours late
+    lines = [
+        (1, t0, "aaa"),
+        (2, t0 + dt.timedelta(minutes=30), "bbb"),
+        (3, t0 + dt.timedelta(hours=6), "aaa"),
+        (4, t0 + dt.timedelta(minutes=10), "aaa"),
+        (5, t0 + dt.timedelta(hours=6, minutes=5), "exit"),
+    ]
+
+    def score(df):
+        return df.withColumn("predicted", F.when(F.col("text") == "aaa", "A").otherwise("B"))
+
+    feed = spark.createDataFrame(lines, live.LIVE_SCHEMA)
+    landing, sink, ck = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ck"
+    feed.where("line_id <= 3").write.parquet(landing)
+    live.run_hourly_predictions(spark, landing, sink, ck, score)
+    feed.where("line_id > 3").write.mode("append").parquet(landing)
+    got = live.run_hourly_predictions(spark, landing, sink, ck, score)
+    rows = sorted((r.window_start.hour, r.predicted, r.n) for r in got.collect())
+    assert rows == [(10, "A", 2), (10, "B", 1), (16, "A", 1)]
