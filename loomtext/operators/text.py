@@ -11,6 +11,7 @@ masks) are plain JVM expressions.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from ..functions import tokenizer as tk
-from ..functions.text import SPECIAL_TOKENS
+from ..functions.text import SPECIAL_TOKENS, strip_ws
 from ..session import collect_bounded, ship_package
 
 MAX_VOCAB_ROWS = 2_000_000
@@ -218,8 +219,6 @@ def count_vocabulary_candidates(df: DataFrame, text: Column, tables: TokenizerTa
     bc = _payload(df, tables)
 
     def count_batches(batches):
-        from collections import Counter
-
         tok = _worker_tokenizer(bc)
         for pdf in batches:
             counts: Counter = Counter()
@@ -247,8 +246,6 @@ def count_tokens(df: DataFrame, text: Column, tables: TokenizerTables) -> DataFr
     bc = _payload(df, tables)
 
     def count_batches(batches):
-        from collections import Counter
-
         tok = _worker_tokenizer(bc)
         for pdf in batches:
             counts: Counter = Counter()
@@ -263,8 +260,6 @@ def count_tokens(df: DataFrame, text: Column, tables: TokenizerTables) -> DataFr
 
 def filter_scorable(df: DataFrame, text_col: str = "text", min_chars: int = 3) -> DataFrame:
     """Rows whose text has at least ``min_chars`` code points once stripped; text kept unstripped."""
-    from ..functions.text import strip_ws
-
     text = F.col(text_col)
     return df.where(text.isNotNull() & (F.length(strip_ws(text)) >= min_chars))
 

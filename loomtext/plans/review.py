@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import review as rv
 from ..session import new_work_path, read_table
-from ..sources.csv import write_table_csv
+from ..sources.csv import read_labeled_csv, write_table_csv
 from ..sources.text_files import write_lines
+from ..sources.workbook import REVIEW_SHEET, read_review_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +56,6 @@ def prepare_training_corpus(spark: SparkSession, workbooks_dir: str, out_dir: st
     (by default a new folder below the shared folder), logs rows per
     assigned class, and returns the corpus read back from its CSV.
     """
-    from ..sources.csv import read_labeled_csv
-    from ..sources.workbook import REVIEW_SHEET, read_review_workbooks
-
     review = read_review_workbooks(spark, workbooks_dir, REVIEW_SHEET)
     corrected = rv.correct_labels(review)
     out = out_dir or new_work_path(spark, "training_corpus")

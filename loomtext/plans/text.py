@@ -7,10 +7,10 @@ broadcasts them, and then runs over the whole corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import SPECIAL_TOKENS, lowercase_outside_specials, split_on_specials
+from ..functions.text import SPECIAL_TOKENS, lowercase_outside_specials, split_on_specials, strip_ws
 from ..operators import text as tx
 from ..session import new_work_path, read_table, spread_for_python
 
@@ -205,8 +205,6 @@ def build_vocabulary(spark: SparkSession, tables_dir: str, size: int = VOCAB_SIZ
         ~F.col("token").isin(list(SPECIAL_TOKENS))
     )
     top = counts.orderBy(F.desc("n"), F.asc("token")).limit(size - len(SPECIAL_TOKENS))
-    from pyspark.sql import Window
-
     ranked = top.select(
         (F.row_number().over(Window.orderBy(F.desc("n"), F.asc("token"))) + len(SPECIAL_TOKENS) - 1)
         .cast("int")
@@ -222,8 +220,6 @@ def build_vocabulary(spark: SparkSession, tables_dir: str, size: int = VOCAB_SIZ
 
 def filter_scorable(spark: SparkSession, tables_dir: str, min_chars: int = 3) -> DataFrame:
     """Headlines with at least three code points once outer white space is stripped, kept unstripped."""
-    from ..functions.text import strip_ws
-
     df = _corpus(spark, tables_dir).select("gid", "text")
     return df.where(F.col("text").isNotNull() & (F.length(strip_ws(F.col("text"))) >= min_chars))
 
