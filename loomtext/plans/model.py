@@ -126,7 +126,7 @@ def _index_of(rows: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def fit_classifier(
-    spark: SparkSession, tables_dir: str, weighted: bool = False, max_iter: int = 50
+    spark: SparkSession, tables_dir: str, weighted: bool = False, max_iter: int = 30
 ) -> DataFrame:
     """Multinomial logistic regression on the train split; predictions for the test split.
 
