@@ -87,31 +87,32 @@ def train_step(spark: SparkSession, tables_dir: str, lr: float = 2e-5) -> DataFr
 TRAIN_STEP_SQL = """
 WITH lab AS (SELECT gid, min(label) AS label FROM headlines WHERE label IS NOT NULL
              GROUP BY gid HAVING count(DISTINCT label) = 1),
-r AS (SELECT row_number() OVER () AS rid, v.vector, h.label_id AS y
+hw AS (SELECT list(struct_pack(w := weight, b := bias) ORDER BY label_id) AS head FROM head_weights),
+r AS (SELECT v.vector, h.label_id AS y
       FROM text_vectors v JOIN lab ON lab.gid = v.gid JOIN head_weights h ON h.label = lab.label
       WHERE v.vector IS NOT NULL),
-n AS (SELECT count(*) AS n FROM r),
-z AS (SELECT r.rid, r.y, h.label_id AS k,
-        list_reduce(list_transform(range(1, len(r.vector) + 1),
-                    lambda j: CAST(r.vector[j] AS DOUBLE) * CAST(h.weight[j] AS DOUBLE)),
-                    lambda a, b: a + b) + h.bias AS z
-      FROM r JOIN head_weights h ON true),
-m AS (SELECT rid, max(z) AS mz FROM z GROUP BY rid),
-s AS (SELECT z.rid, sum(exp(z.z - m.mz)) AS s FROM z JOIN m ON m.rid = z.rid GROUP BY z.rid),
-p AS (SELECT z.rid, z.k, exp(z.z - m.mz) / s.s - CASE WHEN z.k = z.y THEN 1 ELSE 0 END AS d
-      FROM z JOIN m ON m.rid = z.rid JOIN s ON s.rid = z.rid),
-loss AS (SELECT avg(m.mz + ln(s.s) - z.z) AS loss
-         FROM z JOIN m ON m.rid = z.rid JOIN s ON s.rid = z.rid WHERE z.k = z.y),
-j AS (SELECT unnest(range(1, (SELECT max(len(weight)) FROM head_weights) + 1)) AS j),
-gw AS (SELECT p.k, j.j, sum(p.d * CAST(r.vector[j.j] AS DOUBLE)) / (SELECT n FROM n) AS g
-       FROM p JOIN r ON r.rid = p.rid JOIN j ON true GROUP BY p.k, j.j),
-gb AS (SELECT k, sum(d) / (SELECT n FROM n) AS g FROM p GROUP BY k),
+z AS (SELECT vector, y, list_transform((SELECT head FROM hw),
+        lambda h: list_reduce(list_transform(range(1, len(vector) + 1),
+                                lambda j: CAST(vector[j] AS DOUBLE) * CAST(h.w[j] AS DOUBLE)),
+                  lambda a, c: a + c) + h.b) AS z
+      FROM r),
+p AS (SELECT vector, y, z, list_max(z) AS m,
+             list_sum(list_transform(z, lambda x: exp(x - list_max(z)))) AS s FROM z),
+d AS (SELECT vector, m + ln(s) - z[y + 1] AS loss,
+             list_transform(range(0, len(z)),
+                            lambda k: exp(z[k + 1] - m) / s - CASE WHEN k = y THEN 1 ELSE 0 END) AS dz
+      FROM p),
+e AS (SELECT unnest(range(0, len(dz))) AS k, unnest(dz) AS dk, vector FROM d),
+f AS (SELECT k, dk, unnest(range(1, len(vector) + 1)) AS j, unnest(vector) AS x FROM e),
+n AS (SELECT count(*) AS n FROM d),
+gw AS (SELECT k, j, sum(dk * CAST(x AS DOUBLE)) / (SELECT n FROM n) AS g FROM f GROUP BY k, j),
+gb AS (SELECT k, sum(dk) / (SELECT n FROM n) AS g FROM e GROUP BY k),
 nw AS (SELECT gw.k, list(CAST(h.weight[gw.j] AS DOUBLE)
              - 2e-5 * (sqrt(0.001) / 0.1) * (0.1 * gw.g) / (sqrt(0.001 * gw.g * gw.g) + 1e-8) ORDER BY gw.j) AS weight
        FROM gw JOIN head_weights h ON h.label_id = gw.k GROUP BY gw.k)
 SELECT h.label_id, h.label, nw.weight,
        h.bias - 2e-5 * (sqrt(0.001) / 0.1) * (0.1 * gb.g) / (sqrt(0.001 * gb.g * gb.g) + 1e-8) AS bias,
-       (SELECT loss FROM loss) AS loss
+       (SELECT avg(loss) FROM d) AS loss
 FROM head_weights h JOIN nw ON nw.k = h.label_id JOIN gb ON gb.k = h.label_id
 """
 

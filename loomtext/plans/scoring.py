@@ -177,10 +177,11 @@ def class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 _PROBS = "list_transform(logits, lambda x: exp(x - list_max(logits)) / list_sum(list_transform(logits, lambda y: exp(y - list_max(logits)))))"
 
 CLASS_PROBABILITIES_SQL = f"""
-WITH k AS (SELECT list(label ORDER BY label_id) AS labels FROM head_weights),
-s AS (SELECT gid, batch_id, {_PROBS} AS probs FROM scored_rows)
-SELECT gid, batch_id, probs, CASE WHEN probs IS NULL THEN NULL ELSE map(k.labels, probs) END AS label_probs
-FROM s, k
+WITH s AS (SELECT gid, batch_id, {_PROBS} AS probs FROM scored_rows)
+SELECT gid, batch_id, probs,
+       CASE WHEN probs IS NULL THEN NULL
+            ELSE map((SELECT list(label ORDER BY label_id) FROM head_weights), probs) END AS label_probs
+FROM s
 """
 
 
@@ -234,14 +235,13 @@ def linear_logits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _LOGITS_CTE = """
-v AS (SELECT row_number() OVER () AS rid, gid, vector FROM text_vectors),
-d AS (SELECT v.rid, h.label_id,
-        list_reduce(list_transform(range(1, len(v.vector) + 1),
-                    lambda j: CAST(v.vector[j] AS DOUBLE) * CAST(h.weight[j] AS DOUBLE)),
-                    lambda a, b: a + b) + h.bias AS z
-      FROM v JOIN head_weights h ON true WHERE v.vector IS NOT NULL),
-g AS (SELECT rid, list(z ORDER BY label_id) AS logits FROM d GROUP BY rid),
-lg AS (SELECT v.rid, v.gid, g.logits FROM v LEFT JOIN g ON g.rid = v.rid)
+hw AS (SELECT list(struct_pack(w := weight, b := bias) ORDER BY label_id) AS head FROM head_weights),
+lg AS (
+  SELECT gid, CASE WHEN vector IS NULL THEN NULL ELSE list_transform((SELECT head FROM hw),
+           lambda h: list_reduce(list_transform(range(1, len(vector) + 1),
+                                   lambda j: CAST(vector[j] AS DOUBLE) * CAST(h.w[j] AS DOUBLE)),
+                     lambda a, c: a + c) + h.b) END AS logits
+  FROM text_vectors)
 """
 
 LINEAR_LOGITS_SQL = "WITH " + _LOGITS_CTE + "SELECT gid, logits FROM lg"
@@ -258,11 +258,12 @@ PREDICT_LABELS_SQL = (
     "WITH "
     + _LOGITS_CTE
     + f""",
-k AS (SELECT list(label ORDER BY label_id) AS labels FROM head_weights),
 s AS (SELECT gid, logits, {_PROBS} AS probs,
              CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) AS pid FROM lg)
 SELECT s.gid, h.label AS predicted, CASE WHEN s.logits IS NULL THEN NULL ELSE {_TOP_PROB} END AS prob,
-       s.probs, CASE WHEN s.probs IS NULL THEN NULL ELSE map(k.labels, s.probs) END AS label_probs
-FROM s CROSS JOIN k LEFT JOIN head_weights h ON h.label_id = s.pid
+       s.probs,
+       CASE WHEN s.probs IS NULL THEN NULL
+            ELSE map((SELECT list(label ORDER BY label_id) FROM head_weights), s.probs) END AS label_probs
+FROM s LEFT JOIN head_weights h ON h.label_id = s.pid
 """
 )

@@ -251,17 +251,15 @@ TOKENS_TO_IDS_SQL = "WITH " + _CP_IDS_CTE + "SELECT gid, token_ids FROM t"
 ENCODE_FIXED_LENGTH_SQL = (
     "WITH "
     + _CP_IDS_CTE
-    + """,
-k AS (SELECT (SELECT token_id FROM vocab WHERE token = '[CLS]') AS cls,
-             (SELECT token_id FROM vocab WHERE token = '[SEP]') AS sep,
-             (SELECT token_id FROM vocab WHERE token = '[PAD]') AS pad)
+    + """
 SELECT gid,
-  CASE WHEN token_ids IS NULL THEN NULL ELSE list_concat([k.cls], token_ids[1:43], [k.sep],
-       list_transform(range(43 - least(len(token_ids), 43)), lambda x: k.pad)) END AS input_ids,
-  CASE WHEN token_ids IS NULL THEN NULL ELSE list_concat(
-       list_transform(range(least(len(token_ids), 43) + 2), lambda x: 1),
-       list_transform(range(43 - least(len(token_ids), 43)), lambda x: 0)) END AS attention_mask
-FROM t, k
+  CASE WHEN token_ids IS NULL THEN NULL ELSE list_resize(list_concat(
+       [(SELECT token_id FROM vocab WHERE token = '[CLS]')], token_ids[1:43],
+       [(SELECT token_id FROM vocab WHERE token = '[SEP]')]),
+       45, (SELECT token_id FROM vocab WHERE token = '[PAD]')) END AS input_ids,
+  CASE WHEN token_ids IS NULL THEN NULL ELSE list_resize(
+       list_transform(range(least(len(token_ids), 43) + 2), lambda x: 1), 45, 0) END AS attention_mask
+FROM t
 """
 )
 
