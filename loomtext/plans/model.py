@@ -336,8 +336,10 @@ class TextModel:
     def __init__(self, spark: SparkSession, tables_dir: str, num_features: int = 1 << 16):
         self.tables = text_jobs.tokenizer_tables(spark, tables_dir)
         corpus = read_table(spark, tables_dir, "headlines").select("gid", "label", "text")
-        rows = corpus.where(F.col("label").isNotNull() & ~is_blank(F.col("text")))
-        split = spread_for_python(sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SEED))
+        # Spread the scan, not the split: the split is a union whose large
+        # branch keeps the scan's partitioning.
+        rows = spread_for_python(corpus.where(F.col("label").isNotNull() & ~is_blank(F.col("text"))))
+        split = sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SEED)
         # Tokenize once: the index, the fit and the test predictions read the table.
         path = new_work_path(spark, "text_model") + "/tokens"
         split.select("gid", "label", "split", tx.tokens_column(split, F.col("text"), self.tables).alias("tokens")).write.parquet(path)
