@@ -200,14 +200,21 @@ def validate(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
     collapses repeated rows before the shuffle.
     """
     cols = ["gid", "label", "text"]
-    null_label = corpus.where(F.col("label").isNull()).withColumn("reason", F.lit("null_label"))
-    blank = corpus.where(is_blank(F.col("text"))).withColumn("reason", F.lit("blank_text"))
+    # Row-level checks share one pass: each row explodes into its failed checks.
+    row_checks = F.filter(
+        F.array(
+            F.when(F.col("label").isNull(), F.lit("null_label")),
+            F.when(is_blank(F.col("text")), F.lit("blank_text")),
+        ),
+        lambda reason: reason.isNotNull(),
+    )
+    row_level = corpus.select(*cols, F.explode(row_checks).alias("reason"))
     copies = repeated_copies(corpus, cols).withColumn("reason", F.lit("repeated_row"))
     bad_gids = lab.conflicting_labels(corpus.select("gid", "label")).select("gid")
     conflicting = corpus.join(bad_gids, "gid", "left_semi").withColumn(
         "reason", F.lit("conflicting_gid")
     )
-    failing = null_label.unionByName(blank).unionByName(copies).unionByName(conflicting)
+    failing = row_level.unionByName(copies).unionByName(conflicting)
     passing = (
         corpus.where(F.col("label").isNotNull() & ~is_blank(F.col("text")))
         .dropDuplicates(cols)
