@@ -20,6 +20,8 @@ from ..functions import scoring as sx
 from ..session import collect_bounded, ship_package
 
 MAX_CLASSES = 100_000
+# Largest head (classes x weights) collected to the driver and broadcast.
+MAX_HEAD_WEIGHTS = 50_000_000
 
 
 @dataclass
@@ -56,6 +58,8 @@ def load_head(head_df: DataFrame, with_weights: bool = True) -> Head:
     if ids != list(range(len(rows))):
         raise ValueError("classifier head label_id must run 0..K-1 without gaps")
     head = Head([r["label"] for r in rows])
+    if with_weights and sum(len(r["weight"] or []) for r in rows) > MAX_HEAD_WEIGHTS:
+        raise ValueError(f"classifier head has more than {MAX_HEAD_WEIGHTS} weights; refusing to broadcast it")
     if with_weights:
         head.weights = [list(map(float, r["weight"])) for r in rows]
         head.biases = [float(r["bias"]) for r in rows]
