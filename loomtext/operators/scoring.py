@@ -52,14 +52,16 @@ class Head:
 def load_head(head_df: DataFrame, with_weights: bool = True) -> Head:
     """Collect a head table (label_id, label[, weight, bias]) in label_id order."""
     cols = ["label_id", "label"] + (["weight", "bias"] if with_weights else [])
+    if with_weights:
+        n_weights = head_df.agg(F.sum(F.size("weight"))).collect()[0][0] or 0
+        if n_weights > MAX_HEAD_WEIGHTS:
+            raise ValueError(f"classifier head has {n_weights} weights, more than {MAX_HEAD_WEIGHTS}")
     rows = collect_bounded(head_df.select(*cols), MAX_CLASSES, "classifier head")
     rows = sorted(rows, key=lambda r: r["label_id"])
     ids = [r["label_id"] for r in rows]
     if ids != list(range(len(rows))):
         raise ValueError("classifier head label_id must run 0..K-1 without gaps")
     head = Head([r["label"] for r in rows])
-    if with_weights and sum(len(r["weight"] or []) for r in rows) > MAX_HEAD_WEIGHTS:
-        raise ValueError(f"classifier head has more than {MAX_HEAD_WEIGHTS} weights; refusing to broadcast it")
     if with_weights:
         head.weights = [list(map(float, r["weight"])) for r in rows]
         head.biases = [float(r["bias"]) for r in rows]
