@@ -63,6 +63,31 @@ def labelled_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SEED)
 
 
+def encoder_vectors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label of the trainable vectors: rows, mean norm, centroid norm, mean cosine to the centroid."""
+    vectors = read_table(spark, tables_dir, "text_vectors").select("gid", "vector")
+    corpus = read_table(spark, tables_dir, "headlines").select("gid", "label")
+    return md.vector_report(md.labelled_vectors(vectors, corpus))
+
+
+ENCODER_VECTORS_REPORT_SQL = """
+WITH lab AS (SELECT gid, min(label) AS label FROM headlines WHERE label IS NOT NULL
+             GROUP BY gid HAVING count(DISTINCT label) = 1),
+r AS (SELECT lab.label, CAST(v.vector AS DOUBLE[]) AS x FROM text_vectors v JOIN lab ON lab.gid = v.gid
+      WHERE v.vector IS NOT NULL),
+e AS (SELECT label, unnest(range(1, len(x) + 1)) AS j, unnest(x) AS xj FROM r),
+c AS (SELECT label, list(cx ORDER BY j) AS cent FROM (SELECT label, j, avg(xj) AS cx FROM e GROUP BY label, j)
+      GROUP BY label)
+SELECT r.label, count(*) AS n_rows,
+       avg(sqrt(list_sum(list_transform(r.x, lambda v: v * v)))) AS mean_norm,
+       any_value(sqrt(list_sum(list_transform(c.cent, lambda v: v * v)))) AS centroid_norm,
+       avg(list_inner_product(r.x, c.cent)
+           / (sqrt(list_sum(list_transform(r.x, lambda v: v * v))) * sqrt(list_sum(list_transform(c.cent, lambda v: v * v)))))
+         AS mean_cosine
+FROM r JOIN c ON c.label = r.label GROUP BY r.label
+"""
+
+
 # ---- one optimiser step from the stored head ----------------------------
 
 

@@ -58,6 +58,7 @@ JOBS = [
     (corpus, "text_label_conflicts"),
     (model, "train_step"),
     (model, "checkpoint_round_trip"),
+    (model, "encoder_vectors_report"),
 ]
 
 
