@@ -47,6 +47,26 @@ def read_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int
     return reader.parquet(landing_dir)
 
 
+# Partitions of the per-class count state: one counter per (window, class),
+# tiny at any input volume; map-side partial counts shrink the exchange too.
+STATE_PARTITIONS = 8
+
+
+def _start_with_state_partitions(writer, spark: SparkSession, partitions: int):
+    """Start a stateful query whose state has ``partitions`` partitions.
+
+    A streaming query copies the session's settings when it starts, and a
+    restart takes the partition count from its checkpoint, so the setting is
+    changed only around ``start()``.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -101,14 +121,13 @@ def run_prediction_counts(
             1
         ).write.mode("overwrite").parquet(sink_dir)
 
-    query = (
+    writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
         .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
+    _run(_start_with_state_partitions(writer, spark, STATE_PARTITIONS))
     return spark.read.parquet(sink_dir).select("predicted", "n")
 
 
@@ -146,14 +165,13 @@ def run_hourly_predictions(
             F.lit(epoch_id).cast("bigint").alias("epoch"),
         ).write.mode("append").parquet(sink_dir)
 
-    query = (
+    writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
         .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
+    _run(_start_with_state_partitions(writer, spark, STATE_PARTITIONS))
     return latest_counts(spark.read.parquet(sink_dir))
 
 
