@@ -1,12 +1,14 @@
 """Text jobs over ``headlines``: tokenizer stages, encodings and token statistics.
 
 The vocabulary (``vocab``) and the segmenter's dictionary (``seg_dict``) are
-fixed model artefacts; every job reads them once, checks their size and
-broadcasts them, and then runs over the whole corpus.
+fixed model artefacts: a session reads them once per table folder, checks
+their size and broadcasts them, and every job then runs over the whole corpus.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +26,32 @@ def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "headlines")
 
 
+_TABLES: dict[tuple, tx.TokenizerTables] = {}
+
+
+def _version(tables_dir: str, name: str) -> float | None:
+    """Modification time of a local table, so a rewritten table is reloaded."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return os.path.getmtime(path) if os.path.exists(path) else None
+
+
 def tokenizer_tables(spark: SparkSession, tables_dir: str, with_dictionary: bool = True) -> tx.TokenizerTables:
-    vocab = read_table(spark, tables_dir, "vocab")
-    seg = read_table(spark, tables_dir, "seg_dict") if with_dictionary else None
-    return tx.load_tokenizer(vocab, seg)
+    """Vocabulary and dictionary of a table folder, loaded once per application.
+
+    Jobs of one session share the collected tables and their broadcast.
+    """
+    key = (
+        spark.sparkContext.applicationId,
+        tables_dir,
+        with_dictionary,
+        _version(tables_dir, "vocab"),
+        _version(tables_dir, "seg_dict") if with_dictionary else None,
+    )
+    if key not in _TABLES:
+        vocab = read_table(spark, tables_dir, "vocab")
+        seg = read_table(spark, tables_dir, "seg_dict") if with_dictionary else None
+        _TABLES[key] = tx.load_tokenizer(vocab, seg)
+    return _TABLES[key]
 
 
 def lowercase_text(spark: SparkSession, tables_dir: str) -> DataFrame:
