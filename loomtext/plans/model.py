@@ -246,7 +246,7 @@ class TrainingRun:
         self.saved.append((step, path))
 
     def run(self, state: ModelState | None = None, run_id: str = RUN_ID, stop_after_step: int | None = None) -> list[tuple]:
-        state = state or md.initial_state(self.labels, self.n_features, self.settings)
+        state = state or md.initial_state(self.labels, self.n_features)
         state.settings = {"lr": self.settings.optimizer.lr, "batch_size": self.batch_size, "epochs": self.settings.epochs}
         history = md.train_steps(
             self.batches, self.n_batches, self.test, state, self.settings, run_id, self._save, stop_after_step
