@@ -246,46 +246,55 @@ class TrainingRun:
         self.saved.append((step, path))
 
     def run(self, state: ModelState | None = None, run_id: str = RUN_ID, stop_after_step: int | None = None) -> list[tuple]:
+        """Train from ``state`` (or from zero weights); history is appended to the history table as it goes."""
         state = state or md.initial_state(self.labels, self.n_features)
         state.settings = {"lr": self.settings.optimizer.lr, "batch_size": self.batch_size, "epochs": self.settings.epochs}
         history = md.train_steps(
-            self.batches, self.n_batches, self.test, state, self.settings, run_id, self._save, stop_after_step
+            self.batches, self.n_batches, self.test, state, self.settings, run_id, self._save, stop_after_step,
+            self.append_history,
         )
         if stop_after_step is None:
             save_model(self.spark, state, f"{self.work}/final/model", state.accuracy or 0.0, state.step)
         self.state = state
         return history
 
-    def write_history(self, history: list[tuple], name: str = "history", mode: str = "append") -> DataFrame:
-        path = f"{self.work}/{name}"
-        self.spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.mode(mode).parquet(path)
-        return self.spark.read.parquet(path)
+    @property
+    def history_path(self) -> str:
+        return f"{self.work}/history"
+
+    def append_history(self, rows: list[tuple]) -> None:
+        """Append history rows, stamped with the time they were logged."""
+        frame = self.spark.createDataFrame(rows, HISTORY_SCHEMA).withColumn("logged_at", F.current_timestamp())
+        frame.coalesce(1).write.mode("append").parquet(self.history_path)
+
+    def history(self) -> DataFrame:
+        """The history table: every logged row, replays after a restart included."""
+        return self.spark.read.parquet(self.history_path)
 
 
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the head in steps; returns (and writes) the per-step history."""
     run = TrainingRun(spark, tables_dir)
-    history = run.run()
-    return run.write_history(history)
+    run.run()
+    return run.history().select(*HISTORY_SCHEMA.fieldNames())
 
 
 def resume_training(spark: SparkSession, tables_dir: str, stop_after: int = 107) -> DataFrame:
     """Stop a run after its checkpoint at step 100, resume from that checkpoint, finish.
 
     The resumed run restores weights, AdamW moments, best accuracy and batch
-    position; its history from the step after the checkpoint is appended to
-    the history table and returned.
+    position.  Its history from the step after the checkpoint is appended to
+    the same history table (where the replayed steps carry a later
+    ``logged_at``) and returned.
     """
     run = TrainingRun(spark, tables_dir)
-    first = run.run(stop_after_step=stop_after)
-    run.write_history(first)
+    run.run(stop_after_step=stop_after)
     if not run.saved:
         raise ValueError("the interrupted run saved no checkpoint to resume from")
     step, path = run.saved[-1]
     state = load_model(spark, path, n_features=run.n_features, labels=run.labels)
     log.info("resuming from %s: step %d, accuracy %s", path, state.step, state.accuracy)
     resumed = run.run(state=state)
-    run.write_history(resumed)
     return spark.createDataFrame(resumed, HISTORY_SCHEMA)
 
 
