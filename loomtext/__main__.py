@@ -46,14 +46,14 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="loomtext", description=__doc__.splitlines()[0])
     parser.add_argument("--out", help="output folder (default: a new folder below spark.checkpoint.dir)")
     sub = parser.add_subparsers(dest="command", required=True)
-    sub.add_parser("prepare").add_argument("workbooks_dir")
-    sub.add_parser("split").add_argument("corpus_csv")
-    sub.add_parser("train").add_argument("tables_dir")
-    sub.add_parser("test").add_argument("tables_dir")
-    stream = sub.add_parser("stream")
+    sub.add_parser("prepare", help="review workbooks -> labelled corpus CSV").add_argument("workbooks_dir")
+    sub.add_parser("split", help="corpus CSV -> split and batch table").add_argument("corpus_csv")
+    sub.add_parser("train", help="step-wise head training with checkpoints").add_argument("tables_dir")
+    sub.add_parser("test", help="accuracy over full batches, bad cases written").add_argument("tables_dir")
+    stream = sub.add_parser("stream", help="score the lines that arrived in a landing folder")
     stream.add_argument("tables_dir")
     stream.add_argument("landing_dir")
-    report = sub.add_parser("report")
+    report = sub.add_parser("report", help="run any table job by name")
     report.add_argument("name")
     report.add_argument("tables_dir")
     args = parser.parse_args(argv)
