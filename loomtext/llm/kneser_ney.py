@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize, new_work_path, read_table, ship_package
-from .array_store import open_array, save_array
+from .array_store import joined, merge_counts, open_array, runs_of, save_array, slice_of
 from .common import fold_of, map_arrow
 from .text_hash import text_blocks, word_hashes
 
@@ -38,18 +38,6 @@ def _token_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield first, end, np.insert(words, starts[1:], END), starts + np.arange(len(starts))
 
 
-def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with their counts added up."""
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
-def _joined(table: pa.Table, name: str, dtype: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), dtype) for x in table.column(name)])
-
-
 @dataclass
 class Slices:
     """Where the slices of the vocabulary lie; word numbers run through them in hash order."""
@@ -63,19 +51,7 @@ class Slices:
         return int(self.first_word[-1])
 
     def slice_of(self, hashes: np.ndarray) -> np.ndarray:
-        return _slice_of(hashes, self.count)
-
-
-def _slice_of(hashes: np.ndarray, slices: int) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64) * slices >> 20
-
-
-def _runs(slice_of_sorted: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(slice, start, stop) of the runs of equal slices in a sorted array."""
-    edges = np.flatnonzero(np.diff(slice_of_sorted)) + 1
-    for start, stop in zip([0, *edges.tolist()], [*edges.tolist(), len(slice_of_sorted)], strict=True):
-        if stop > start:
-            yield int(slice_of_sorted[start]), start, stop
+        return slice_of(hashes, self.count)
 
 
 class Reader:
@@ -94,7 +70,7 @@ class Reader:
         """The number of every token; unknown ones get the number of words."""
         distinct, where = np.unique(hashes, return_inverse=True)
         found = np.full(len(distinct), self.slices.words, np.int64)
-        for s, start, stop in _runs(self.slices.slice_of(distinct)):
+        for s, start, stop in runs_of(self.slices.slice_of(distinct)):
             keys, wanted = self.array(f"word-{s}", "<u8"), distinct[start:stop]
             if len(keys):
                 at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -106,7 +82,7 @@ class Reader:
         distinct, where = np.unique(numbers, return_inverse=True)
         found = np.zeros(len(distinct), np.int64)
         home = np.searchsorted(self.slices.first_word, distinct, "right") - 1
-        for s, start, stop in _runs(home):
+        for s, start, stop in runs_of(home):
             if s < self.slices.count:
                 found[start:stop] = self.array(f"{name}-{s}", dtype)[distinct[start:stop] - self.slices.first_word[s]]
         return found[where]
@@ -116,7 +92,7 @@ class Reader:
         order = np.argsort(before, kind="stable")
         home = np.searchsorted(self.slices.first_word, before[order], "right") - 1
         found = np.zeros(len(before), np.int64)
-        for s, start, stop in _runs(home):
+        for s, start, stop in runs_of(home):
             if s >= self.slices.count:
                 continue
             rows = order[start:stop]
@@ -165,7 +141,7 @@ def _count_words(texts: DataFrame, folder: str, slices: int) -> tuple[Slices, in
 
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        runs = list(_runs(_slice_of(keys, slices)))
+        runs = list(runs_of(slice_of(keys, slices)))
         columns = [
             pa.array([s for s, _, _ in runs], pa.int32()),
             pa.array([keys[a:b].tobytes() for _, a, b in runs], pa.binary()),
@@ -175,7 +151,7 @@ def _count_words(texts: DataFrame, folder: str, slices: int) -> tuple[Slices, in
 
     def merge(table: pa.Table) -> pa.Table:
         s = table.column("slice")[0].as_py()
-        words, times = _merge(_joined(table, "words", "<u8"), _joined(table, "times", "<u4").astype(np.int64))
+        words, times = merge_counts(joined(table, "words", "<u8"), joined(table, "times", "<u4").astype(np.int64))
         save_array(folder, f"word-{s}", words)
         save_array(folder, f"seen-{s}", times.astype("<i8"))
         return pa.table({"slice": pa.array([s], pa.int32()), "words": [len(words)], "tokens": [int(times.sum())]})
@@ -213,7 +189,7 @@ def _count_pairs(texts: DataFrame, slices: Slices) -> DataFrame:
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
         pairs, counts = np.unique(np.concatenate(held), return_counts=True)
         before = (pairs >> np.uint64(32)).astype(np.int64)
-        runs = list(_runs(np.searchsorted(slices.first_word, before, "right") - 1))
+        runs = list(runs_of(np.searchsorted(slices.first_word, before, "right") - 1))
         steps = [np.diff(before[a:b], prepend=slices.first_word[s]).astype("<u4") for s, a, b in runs]  # small numbers compress
         columns = [
             pa.array([s for s, _, _ in runs], pa.int32()),
@@ -226,8 +202,8 @@ def _count_pairs(texts: DataFrame, slices: Slices) -> DataFrame:
     def merge(table: pa.Table) -> pa.Table:
         s = table.column("slice")[0].as_py()
         contexts = [np.cumsum(np.frombuffer(x.as_buffer(), "<u4"), dtype=np.uint64) for x in table.column("steps")]
-        pairs = np.concatenate(contexts) << np.uint64(32) | _joined(table, "seconds", "<u4")
-        pairs, times = _merge(pairs, _joined(table, "times", "<u4").astype(np.int64))
+        pairs = np.concatenate(contexts) << np.uint64(32) | joined(table, "seconds", "<u4")
+        pairs, times = merge_counts(pairs, joined(table, "times", "<u4").astype(np.int64))
         context, second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype("<u4")
         words = int(slices.first_word[s + 1] - slices.first_word[s])
         save_array(slices.folder, f"row-{s}", np.searchsorted(context, np.arange(words + 1)).astype("<i8"))
@@ -239,7 +215,7 @@ def _count_pairs(texts: DataFrame, slices: Slices) -> DataFrame:
         for name, chosen in (("one", times == 1), ("two", times == 2), ("more", times > 2)):
             save_array(slices.folder, f"{name}-{s}", np.bincount(context[chosen], minlength=words).astype("<u4"))
         follows, contexts_of = np.unique(second, return_counts=True)
-        runs = list(_runs(np.searchsorted(slices.first_word, follows, "right") - 1))
+        runs = list(runs_of(np.searchsorted(slices.first_word, follows, "right") - 1))
         return pa.table(
             {
                 "slice": pa.array([r[0] for r in runs], pa.int32()),
@@ -259,9 +235,9 @@ def _count_contexts(pairs: DataFrame, slices: Slices) -> tuple[list[int], int]:
 
     def merge(table: pa.Table) -> pa.Table:
         s = table.column("slice")[0].as_py()
-        words = _joined(table, "words", "<u4").astype(np.int64) - slices.first_word[s]
+        words = joined(table, "words", "<u4").astype(np.int64) - slices.first_word[s]
         size = int(slices.first_word[s + 1] - slices.first_word[s])
-        contexts = np.bincount(words, weights=_joined(table, "contexts", "<u4"), minlength=size).astype("<i8")
+        contexts = np.bincount(words, weights=joined(table, "contexts", "<u4"), minlength=size).astype("<i8")
         save_array(slices.folder, f"contexts-{s}", contexts)
         return pa.table({"histogram": [_histogram(contexts)], "pairs": [int(contexts.sum())]})
 

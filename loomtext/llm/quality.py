@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize, read_table
+from ..session import read_table
 from .common import fold_of, map_arrow
 from .text_hash import text_blocks, word_hashes
 
@@ -140,16 +140,35 @@ def _calibrate(value: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(max(weights[0], 0.0)), float(weights[1])
 
 
-def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns: doc_id, statistics (array of doubles) of the whole text."""
+def _array_of(x: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, x.size + 1, N_STATISTICS, dtype=np.int32), pa.array(x.ravel()))
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
+    """Fit a model on the documents that ``labels`` (doc_id, quality 0 or 1) marks.
+
+    Null labels and ids labelled both ways are left out.
+    """
+    known = (
+        labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
+        .groupBy(F.col("doc_id").cast("long").alias("_labelled"))
+        .agg(F.min("quality").alias("_quality"), F.max("quality").alias("_highest"))
+        .where("_quality = _highest")
+        .orderBy(F.xxhash64("_labelled"), "_labelled")
+        .limit(MAX_LABELLED)
+        .select("_labelled", "_quality")
+    )
+    marked = docs.join(F.broadcast(known), F.col(id_col) == F.col("_labelled")).select("_labelled", "_quality", text_col)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array(text_statistics(batch.column(1)).ravel())
-            lists = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, N_STATISTICS, dtype=np.int32), values)
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "statistics"])
+            columns = [batch.column(0), batch.column(1).cast(pa.int32()), _array_of(text_statistics(batch.column(2)))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "quality", "statistics"])
 
-    return map_arrow(docs.select(F.col(id_col).cast("long"), text_col), work, "doc_id long, statistics array<double>")
+    described = map_arrow(marked, describe, "id long, quality int, statistics array<double>")
+    rows = described.orderBy(F.xxhash64("id"), "id", "statistics").limit(MAX_LABELLED).collect()
+    x = np.array([r["statistics"] for r in rows]).reshape(-1, N_STATISTICS)
+    return fit_model(x, np.array([r["quality"] == 1 for r in rows], bool))
 
 
 def score_documents(
@@ -164,38 +183,32 @@ def score_documents(
     """Score every document between 0 and 1; higher means good text is likelier.
 
     Columns: doc_id, held_out, score, predicted (1 from ``threshold`` on).
-    Labels of the held-out fold, null labels and ids labelled both ways are
-    not learned from.  Null and empty texts are scored alike, rows that repeat
-    an id each get a row, and without labels all scores are equal.
+    Labels of the held-out fold are not learned from.  Null and empty texts
+    are scored alike, rows that repeat an id each get a row, and without labels
+    all scores are equal.
     """
-    described = materialize(document_statistics(docs, id_col, text_col), "text_statistics")
-    held_out = fold_of("doc_id", folds) == held_out_fold
-    known = (
-        labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
-        .where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out)
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"), F.max("quality").alias("highest"))
-        .where("quality = highest")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(MAX_LABELLED)
-    )
-    rows = (
-        described.join(known, "doc_id")
-        .select("doc_id", "quality", "statistics")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "statistics")
-        .limit(MAX_LABELLED)
-        .collect()
-    )
-    x = np.array([r["statistics"] for r in rows]).reshape(-1, N_STATISTICS)
-    model = fit_model(x, np.array([r["quality"] == 1 for r in rows], bool))
+    model = learn_quality(docs, labels.where(fold_of("doc_id", folds) != held_out_fold), id_col, text_col)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = model.score(text_statistics(batch.column(1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
+
+    scored = map_arrow(docs.select(F.col(id_col).cast("long"), text_col), work, "doc_id long, score double")
+    held_out = (fold_of("doc_id", folds) == held_out_fold).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+    """The documents that score at least ``threshold``, all columns kept."""
+    model = learn_quality(docs, labels, text_col=text_col)
+    place = docs.columns.index(text_col)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, N_STATISTICS)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(x))], ["doc_id", "score"])
+            yield batch.filter(pa.array(model.score(text_statistics(batch.column(place))) >= threshold))
 
-    scored = map_arrow(described, work, "doc_id long, score double")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return map_arrow(docs, work, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
