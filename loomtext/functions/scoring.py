@@ -36,21 +36,3 @@ def softmax(z: Column) -> Column:
 def cross_entropy(z: Column, y: Column) -> Column:
     """Row loss ln(sum exp z) - z_y for a 0-based class index ``y``."""
     return logsumexp(z) - F.element_at(z, (y + 1).cast("int"))
-
-
-def linear_logits_expr(vector: Column, weights: list[list[float]], biases: list[float]) -> Column:
-    """z_k = sum_j w_k[j] * v[j] + b_k for a head small enough to inline.
-
-    The head is a fixed K x d matrix; it travels with the plan as literals,
-    so scoring is a map-only stage.  Accumulation is in double precision,
-    left to right over the components.
-    """
-    v = vector.cast("array<double>")
-    logits = []
-    for w, b in zip(weights, biases):
-        wl = F.array(*[F.lit(float(x)) for x in w])
-        dot = F.aggregate(
-            F.zip_with(v, wl, lambda a, c: a * c), F.lit(0.0).cast("double"), lambda acc, x: acc + x
-        )
-        logits.append(dot + F.lit(float(b)))
-    return F.when(vector.isNull(), F.lit(None)).otherwise(F.array(*logits))

@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import small_table
+
 
 def label_counts(df: DataFrame, label_col: str = "label") -> DataFrame:
     """Rows per non-null label with ``rank`` 1.. by count descending, then label.
@@ -93,10 +95,10 @@ def split_null_labels(df: DataFrame, label_col: str = "label") -> tuple[DataFram
 def encode_labels(df: DataFrame, index: DataFrame, label_col: str = "label") -> DataFrame:
     """Add ``label_id`` from a label index; a label missing from it fails the job.
 
-    ``index`` is a per-label table (label, label_id); adaptive execution
-    broadcasts it once its measured size is small.
+    ``index`` is a per-label table (label, label_id).  It is computed first and
+    broadcast by its exact size, so corpus rows are not shuffled by label.
     """
-    idx = index.select(F.col("label").alias("_idx_label"), F.col("label_id").alias("_idx_id"))
+    idx = small_table(index.select(F.col("label").alias("_idx_label"), F.col("label_id").alias("_idx_id")), "label_index")
     joined = df.join(idx, df[label_col] == idx["_idx_label"], "left")
     label_id = F.when(
         F.col("_idx_id").isNull(),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from ..functions import scoring as sx
-from ..session import collect_bounded, ship_package
+from ..session import small_table, collect_bounded, ship_package
 
 MAX_CLASSES = 100_000
 # Largest head (classes x weights) collected to the driver and broadcast.
@@ -147,7 +147,7 @@ def batch_loss(scored: DataFrame, head: Head, weights: DataFrame | None = None)
         return rows.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("n_rows"), F.avg("row_loss").alias("loss")
         )
-    w = weights.select(F.col("label").alias("target"), F.col("weight").alias("_w"))
+    w = small_table(weights.select(F.col("label").alias("target"), F.col("weight").alias("_w")), "label_weights")
     rows = rows.join(w, "target")
     return rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -202,21 +202,12 @@ def full_batches(scored: DataFrame, batch_size: int = 16) -> DataFrame:
     return scored.join(full, "batch_id", "left_semi")
 
 
-# Heads up to this many weights are inlined into the plan as literals; larger
-# ones are shipped once as a broadcast and applied with NumPy on Arrow
-# batches, which beats interpreted higher-order functions by a wide margin.
-INLINE_HEAD_WEIGHTS = 256
-
-
 def linear_logits(df: DataFrame, head: Head, vector: str = "vector") -> DataFrame:
-    """Add logits z = W v + b (double precision); a null vector gives null."""
-    size = sum(len(w) for w in head.weights)
-    if size <= INLINE_HEAD_WEIGHTS:
-        return df.withColumn("logits", sx.linear_logits_expr(F.col(vector), head.weights, head.biases))
-    return _arrow_logits(df, head, vector)
+    """Add logits z = W v + b (double precision); a null vector gives null.
 
-
-def _arrow_logits(df: DataFrame, head: Head, vector: str) -> DataFrame:
+    The head is shipped once and applied with NumPy on Arrow batches.  A vector
+    of another width than the head fails the job.
+    """
     ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(
         (np.asarray(head.weights, dtype=np.float64), np.asarray(head.biases, dtype=np.float64))
@@ -227,10 +218,12 @@ def _arrow_logits(df: DataFrame, head: Head, vector: str) -> DataFrame:
         w, b = bc.value
         out = [None] * len(vectors)
         idx = [i for i, v in enumerate(vectors) if v is not None]
+        wrong = next((len(vectors.iloc[i]) for i in idx if len(vectors.iloc[i]) != w.shape[1]), None)
+        if wrong is not None:
+            raise ValueError(f"a vector has {wrong} components, but the classifier head takes {w.shape[1]}")
         if idx:
             x = np.stack([np.asarray(vectors.iloc[i], dtype=np.float64) for i in idx])
-            # Accumulate left to right over the components, exactly as the
-            # SQL fold does, so both paths give the same doubles.
+            # Accumulate left to right, so the result doesn't depend on the batch.
             z = np.zeros((len(idx), w.shape[0]))
             for j in range(w.shape[1]):
                 z += x[:, j : j + 1] * w[:, j]

@@ -224,11 +224,16 @@ def validate(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def validate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine rows that cannot be trained on; the quarantine is written as a table."""
-    failing, _ = validate(_corpus(spark, tables_dir))
-    path = new_work_path(spark, "quarantine")
-    failing.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Quarantine rows that cannot be trained on.
+
+    The quarantine and the rows that pass are written side by side, as the
+    tables ``failing`` and ``passing`` of one folder; the quarantine is returned.
+    """
+    failing, passing = validate(_corpus(spark, tables_dir))
+    path = new_work_path(spark, "validated")
+    passing.write.parquet(f"{path}/passing")
+    failing.write.parquet(f"{path}/failing")
+    return spark.read.parquet(f"{path}/failing")
 
 
 _WS = "[\\x09-\\x0D\\x20\\x85\\xA0\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"

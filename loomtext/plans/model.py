@@ -32,7 +32,7 @@ from ..operators import text as tx
 from ..operators.encoder import HashedEncoderFactory
 from ..operators.encoder import embed_texts as run_encoder
 from ..operators.scoring import Head, load_head
-from ..session import new_work_path, read_table, spread_for_python
+from ..session import new_work_path, read_table, small_table, spread_for_python
 from ..sources.checkpoint import ModelState, load_model, save_model
 from . import text as text_jobs
 
@@ -173,7 +173,7 @@ def fit_classifier(
     )
     if weighted:
         weights = lab.class_weights(train.select("label")).select("label", "weight")
-        train = train.join(weights, "label")
+        train = train.join(small_table(weights, "label_weights"), "label")
         lr = lr.setWeightCol("weight")
     fitted = lr.fit(
         train.withColumn("features", array_to_vector("vector")).withColumn("label_id", F.col("label_id").cast("double"))
@@ -254,6 +254,7 @@ class TrainingRun:
             self.append_history,
         )
         if stop_after_step is None:
+            state.accuracy = md.evaluate(self.test, state)
             save_model(self.spark, state, f"{self.work}/final/model", state.accuracy or 0.0, state.step)
         self.state = state
         return history

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import labels as lab
 from ..operators import sampling
-from ..session import materialize, new_work_path, read_table
+from ..session import materialize, new_work_path, read_table, small_table
 from ..sources.csv import read_labeled_csv
 
 log = logging.getLogger(__name__)
@@ -211,7 +211,8 @@ def training_set(
         split, ["split"], seed=seed, key_cols=["gid", "label"], pos_col="_pos", total_col="_m", hex_digits=digits
     )
     batched = sampling.batch_columns(shuffled, "_pos", "_m", batch_size, drop_last=True)
-    return batched.join(dictionary.select("label", "label_id", "weight"), "label").select(
+    dictionary = small_table(dictionary.select("label", "label_id", "weight"), "label_dictionary")
+    return batched.join(dictionary, "label").select(
         "gid", "label", "label_id", "weight", "split", "batch_id", "batch_pos"
     )
 

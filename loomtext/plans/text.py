@@ -7,8 +7,6 @@ their size and broadcasts them, and every job then runs over the whole corpus.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +27,10 @@ def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 _TABLES: dict[tuple, tx.TokenizerTables] = {}
 
 
-def _version(tables_dir: str, name: str) -> float | None:
-    """Modification time of a local table, so a rewritten table is reloaded."""
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    return os.path.getmtime(path) if os.path.exists(path) else None
+def _version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """Files of a table with their sizes and times, in any store, so a rewritten table is reloaded."""
+    files = read_table(spark, tables_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tuple(sorted(tuple(row) for row in files.distinct().collect()))
 
 
 def tokenizer_tables(spark: SparkSession, tables_dir: str, with_dictionary: bool = True) -> tx.TokenizerTables:
@@ -44,8 +42,8 @@ def tokenizer_tables(spark: SparkSession, tables_dir: str, with_dictionary: bool
         spark.sparkContext.applicationId,
         tables_dir,
         with_dictionary,
-        _version(tables_dir, "vocab"),
-        _version(tables_dir, "seg_dict") if with_dictionary else None,
+        _version(spark, tables_dir, "vocab"),
+        _version(spark, tables_dir, "seg_dict") if with_dictionary else None,
     )
     if key not in _TABLES:
         vocab = read_table(spark, tables_dir, "vocab")

@@ -8,6 +8,7 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,12 +40,6 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/loomtext/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the shared folder from the session."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a small table to the driver after proving its size.
 
@@ -111,3 +106,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Derived tables up to this many rows are broadcast; larger ones are joined by shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def small_table(df: DataFrame, name: str) -> DataFrame:
+    """Materialize a table of one row per label or bucket, and broadcast it when its exact size allows."""
+    table = materialize(df, name)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

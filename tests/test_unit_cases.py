@@ -197,17 +197,56 @@ def test_scorable_text(spark):
     assert [(r.gid, r.text) for r in kept] == [(2, " abc ")]
 
 
-def test_wide_heads_score_on_arrow_batches(spark, monkeypatch):
+def test_logits_and_vectors_of_another_width(spark):
     head = sc.Head(["a", "b", "c"], weights=[[1.0, 2.0], [0.5, -1.0], [0.0, 0.0]], biases=[0.1, 0.2, 0.3])
     df = spark.createDataFrame([(1, [1.0, 1.0]), (2, None), (3, [2.0, -1.0])], "gid long, vector array<float>")
-    monkeypatch.setattr(sc, "INLINE_HEAD_WEIGHTS", 10_000)
-    inline = {r.gid: r.logits for r in sc.linear_logits(df, head).collect()}
-    monkeypatch.setattr(sc, "INLINE_HEAD_WEIGHTS", 1)
-    arrow = {r.gid: r.logits for r in sc.linear_logits(df, head).collect()}
-    assert inline[2] is None and arrow[2] is None
-    for gid in (1, 3):
-        assert arrow[gid] == inline[gid]
-    assert inline[1] == pytest.approx([3.1, -0.3, 0.3])
+    logits = {r.gid: r.logits for r in sc.linear_logits(df, head).collect()}
+    assert logits[2] is None
+    assert logits[1] == pytest.approx([3.1, -0.3, 0.3])
+    assert logits[3] == pytest.approx([0.1, 2.2, 0.3])
+    for vector in ([1.0], [1.0, 2.0, 3.0]):
+        with pytest.raises(Exception, match="components"):
+            sc.linear_logits(spark.createDataFrame([(1, vector)], df.schema), head).collect()
+
+
+def test_labels_are_encoded_without_shuffling_the_corpus(spark):
+    rows = spark.createDataFrame([("a", "x"), ("b", "y"), ("a", "z")], "label string, text string")
+    index = spark.createDataFrame([("a", 0), ("b", 1)], "label string, label_id int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoded = lab.encode_labels(rows, index)
+        assert sorted((r.text, r.label_id) for r in encoded.collect()) == [("x", 0), ("y", 1), ("z", 0)]
+        assert "SortMergeJoin" not in encoded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_split_of_rows_that_differ_only_in_a_vector(spark):
+    rows = [(1, "a", [float(i), 0.0]) for i in range(20)]
+    splits = []
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, "gid long, label string, vector array<float>")
+        splits.append({tuple(r.vector): r.split for r in sampling.stratified_split(df).collect()})
+    assert splits[0] == splits[1] and list(splits[0].values()).count("test") == 4
+
+
+def test_rewritten_vocabulary_is_read_again(spark, scratch):
+    from loomtext.plans.text import tokenizer_tables
+
+    folder = f"file://{scratch}"
+    found = []
+    for tokens in (["[PAD]", "[UNK]", "a"], ["[PAD]", "[UNK]", "b", "a"]):
+        table = spark.createDataFrame(list(enumerate(tokens)), "token_id int, token string")
+        table.coalesce(1).write.mode("overwrite").parquet(f"{folder}/vocab.parquet")
+        found.append(tokenizer_tables(spark, folder, with_dictionary=False))
+    assert found[0] is not found[1]
+
+
+def test_encoders_without_a_key_are_not_shared():
+    from loomtext.operators.encoder import _encoder
+
+    assert [_encoder(lambda n=n: n) for n in (1, 2)] == [1, 2]
 
 
 def test_split_summary_of_a_tagged_table(spark):
