@@ -36,8 +36,9 @@ from .text_hash import RangeHash, text_blocks
 
 LENGTH = 100
 ANCHOR = 40  # at most 64 strings share an anchor, one bit each
-SORT_BYTES = 1 << 20
-FLUSH_BYTES = 24 << 20
+SORT_BYTES = 1 << 18
+FLUSH_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 19
 NO_ID = np.iinfo(np.int64).max  # a null id comes last
 
 
@@ -176,7 +177,7 @@ def find_repeats(typed: DataFrame, anchors: RepeatedKeys) -> str:
         held, size = [], 0
         for batch in batches:
             ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            for first, _, data, offsets in text_blocks(batch.column(1)):
+            for first, _, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 anchor, begin, count, content, text = segments(data, offsets)
                 chosen = np.flatnonzero(anchors.find(anchor)[0] >= 0)
                 if not len(chosen):
@@ -290,7 +291,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            for first, end, data, offsets in text_blocks(batch.column(1)):
+            for first, end, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 gone = repeated_bytes(data, offsets, ids[first:end], anchors, folder)
                 rows = []
                 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
@@ -308,7 +309,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def _compared(typed: DataFrame, splits: int | None = None) -> tuple[RepeatedKeys, str]:
     ship_package(typed.sparkSession)
-    anchors = count_repeated(typed.select("text"), _anchors, splits or max(8, typed.rdd.getNumPartitions()), "anchors")
+    # Several slices to an input split, since a task holds the segments of one slice.
+    splits = splits or max(8, 4 * typed.rdd.getNumPartitions())
+    anchors = count_repeated(typed.select("text"), _anchors, splits, "anchors")
     return anchors, find_repeats(typed, anchors)
 
 
@@ -326,7 +329,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             ids = batch.column(id_place).cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
             texts = batch.column(text_place)
             kept: list[str | None] = []
-            for first, end, data, offsets in text_blocks(texts):
+            for first, end, data, offsets in text_blocks(texts, BLOCK_BYTES):
                 gone = repeated_bytes(data, offsets, ids[first:end], anchors, folder)
                 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
                     kept.append(data[a:b][~gone[a:b]].tobytes().decode(errors="ignore"))
@@ -337,7 +340,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _anchors(texts: pa.Array) -> Iterator[np.ndarray]:
-    for _, _, data, offsets in text_blocks(texts):
+    for _, _, data, offsets in text_blocks(texts, BLOCK_BYTES):
         yield segments(data, offsets)[0]
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 1000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -56,8 +57,11 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple
     ``offsets[i]`` is where text ``first + i`` starts in the bytes.  A null
     text is empty.  A text longer than ``max_bytes`` is a block of its own.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
+    if len(texts) > BLOCK_ROWS:  # what is made of a batch stays small
+        for at in range(0, len(texts), BLOCK_ROWS):
+            for first, end, data, offsets in text_blocks(texts[at : at + BLOCK_ROWS], max_bytes):
+                yield at + first, at + end, data, offsets
+        return
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
