@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-MAX_UNITS = 300_000
+MAX_UNITS = 600_000
 
 
 class UnitCache:
