@@ -11,10 +11,11 @@ prefixes and sizes are one group.  Groups are joined on the shingles of their
 prefixes, pairs of groups are filtered by size and position, and what is left is
 expanded to members and verified on the whole sets.
 
-Thousands of near copies of one text would make millions of pairs.  So the
-first rounds compare each member with one leader only, which joins most of
-them into components, and the last round takes every pair of groups that may
-still connect two components.  No link that matters to a component is lost.
+Thousands of near copies of one text would make millions of pairs.  So each
+member is first compared with a few likely partners, which joins most of them
+into components.  After that, every member is compared with every other
+component that it may still link with.  No link that matters to a component is
+lost.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, read_table, ship_package
@@ -33,7 +34,8 @@ from .repeated_keys import RepeatedKeys, count_repeated
 from .text_hash import mix, text_blocks, word_hashes
 
 SHINGLE_WORDS = 5
-LEADER_ROUNDS = 2
+LEADERS = 3
+BLOCK_SETS = 500
 _PLACE = mix(np.arange(1, SHINGLE_WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -115,10 +117,10 @@ def _prefix_rows(members: DataFrame) -> DataFrame:
     )
 
 
-def _may_link(percent: int) -> Column:
-    """Whether groups a and b that share a shingle at these places can overlap enough."""
-    most = F.least("a.place", "b.place") + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    return most * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))
+def _prefixes_meet(percent: int) -> Column:
+    """Whether a shingle at these places lies in both prefixes that a link of sets of these sizes needs."""
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return rest * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -130,38 +132,101 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return both.where(common * (100 + percent) >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b")
 
 
-def _leader_pairs(rows: DataFrame, members: DataFrame, percent: int, salt: int) -> DataFrame:
-    """Each group's first member with at most one leader of another component, the one it shares most of its prefix with.
+def _leader_pairs(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members that are likely to link, a few for each.
 
-    At first the other members of a group are paired with its first member too.
+    Every shingle has ``LEADERS`` leaders, chosen by hash, so the first member
+    of a group meets a bounded number of them; it is paired with those that
+    share most of its prefix.  The other members of a group are paired with
+    its first one.
     """
-    tagged = rows.join(members.groupBy("group", "size").agg(F.min("component").alias("component"), F.min("member").alias("member")), ["group", "size"])
-    tagged = materialize(tagged, "tagged_prefixes")
-    chosen = F.min(F.struct(F.xxhash64("component", F.lit(salt)), "component", "member", "place", "size")).alias("lead")
-    leaders = tagged.groupBy("shingle").agg(chosen, F.min("component").alias("low"), F.max("component").alias("high"))
-    leaders = materialize(leaders.where("low != high").select("shingle", "lead.component", "lead.member", "lead.place", "lead.size"), "leaders")
-    met = tagged.alias("a").join(leaders.alias("b"), "shingle").where((F.col("a.component") != F.col("b.component")) & _may_link(percent))
+    firsts = materialize(members.groupBy("group", "size").agg(F.min("member").alias("member"), F.count(F.lit(1)).alias("n")), "first_members")
+    tagged = materialize(rows.join(firsts.drop("n"), ["group", "size"]), "tagged_prefixes")
+    chosen = [F.min(F.struct(F.xxhash64("member", F.lit(i)), "member", "place", "size")) for i in range(LEADERS)]
+    leaders = tagged.groupBy("shingle").agg(F.array_distinct(F.array(*chosen)).alias("leads"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    leaders = materialize(leaders.select("shingle", F.explode("leads").alias("lead")).select("shingle", "lead.*"), "leaders")
+    met = tagged.alias("a").join(leaders.alias("b"), "shingle").where((F.col("a.member") != F.col("b.member")) & _prefixes_meet(percent))
     shares = met.groupBy(F.col("a.member").alias("a"), F.col("b.member").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-    across = shares.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    firsts = materialize(members.groupBy("group", "size").agg(F.min("member").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1"), "full_groups")
-    within = members.join(firsts, ["group", "size"]).where("member != b").select(F.col("member").alias("a"), "b")
-    return across.unionByName(within) if salt == 0 else across
-
-
-def _all_pairs(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Every pair of members of different components whose groups may link."""
-    spans = members.groupBy("group", "size").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    tagged = materialize(rows.join(spans, ["group", "size"]), "tagged_prefixes")
-    mixed = tagged.groupBy("shingle").agg(F.min("low").alias("lowest"), F.max("high").alias("highest")).where("lowest != highest")
-    open_rows = materialize(tagged.join(materialize(mixed.select("shingle"), "mixed_shingles"), "shingle"), "open_prefixes")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    ordered = F.struct("a.group", "a.size") <= F.struct("b.group", "b.size")
-    apart = (F.col("a.low") != F.col("b.low")) | (F.col("a.high") != F.col("b.high")) | (F.col("a.low") != F.col("a.high"))
-    groups = a.join(b, "shingle").where(ordered & apart & _may_link(percent))
-    groups = groups.select(*[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "ab" for c in ("group", "size")]).distinct()
-    sides = [members.select(*[F.col(c).alias(f"{s}_{c}") for c in ("group", "size", "member", "component")]) for s in "ab"]
-    expanded = groups.join(sides[0], ["a_group", "a_size"]).join(sides[1], ["b_group", "b_size"])
-    return expanded.where("a_component != b_component").select(F.col("a_member").alias("a"), F.col("b_member").alias("b"))
+    nearest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("n"), "b"))
+    across = shares.withColumn("nth", nearest).where(F.col("nth") <= LEADERS).select("a", "b")
+    within = members.join(firsts.where("n > 1").select("group", "size", F.col("member").alias("b")), ["group", "size"])
+    return across.unionByName(within.where("member != b").select(F.col("member").alias("a"), "b"))
+
+
+def _remaining_links(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """For each member and each other component it may link with, links (a, b) if there are any.
+
+    Members of the smaller component ask the larger one.  Its members lie in
+    blocks of bounded size, and a task compares a block with those that ask,
+    so many near copies of one text make no rows for their pairs.
+    """
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    units = members.groupBy("group", "size", "component").agg(F.lit(1).alias("one")).drop("one").join(sizes, "component")
+    tagged = materialize(rows.join(materialize(units, "units"), ["group", "size"]), "tagged_prefixes")
+    # Of each component at a shingle, the best case: the smallest set and the most that can follow the shingle.
+    met = tagged.groupBy("shingle", "component", "members").agg(F.min("size").alias("least"), F.max(F.col("size") - F.col("place")).alias("rest"))
+    several = met.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    met = materialize(met.join(materialize(several, "mixed_shingles"), "shingle"), "met_components")
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.rest"))
+    hope = (rest * (100 + percent) >= percent * (F.col("a.size") + F.col("b.least"))) & (F.col("b.least") * 100 <= F.col("a.size") * 10000 / percent)
+    smaller = F.struct("a.members", "a.component") < F.struct("b.members", "b.component")
+    asks = tagged.alias("a").join(met.alias("b"), "shingle").where(smaller & hope)
+    names = [F.col(f"a.{c}").alias(c) for c in ("group", "size", "component")]
+    asks = asks.select(*names, F.col("b.component").alias("target"), F.col("b.members").alias("members")).distinct()
+    asks = materialize(asks.join(members.select("group", "size", "component", "member"), ["group", "size", "component"]), "questions")
+
+    def part(column: str, of: Column) -> Column:
+        return F.pmod(F.xxhash64(column), of)
+
+    def parts(n: str) -> Column:
+        return F.ceil(F.col(n) / BLOCK_SETS)
+
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), parts(n) - 1))
+
+    asked = materialize(asks.groupBy("target", "members").agg(F.count(F.lit(1)).alias("questions")), "asked_components")
+    held = members.select("member", "component", "size", "shared").join(asked.withColumnRenamed("target", "component"), "component")
+    held = held.withColumn("block", part("member", parts("members"))).withColumn("turn", each("questions"))
+    own = members.select(*[F.col(c).alias(f"own_{c}") for c in ("member", "size", "shared")])
+    asking = asks.select("target", "members", F.col("member").alias("own_member")).join(asked, ["target", "members"]).join(own, "own_member")
+    asking = asking.withColumn("turn", part("own_member", parts("questions"))).withColumn("block", each("members"))
+    held = held.select("component", "block", "turn", "member", "size", "shared").groupBy("component", "block", "turn")
+    asking = asking.select("target", "block", "turn", "own_member", "own_size", "own_shared").groupBy("target", "block", "turn")
+
+    def compare(entries: pa.Table, questions: pa.Table) -> pa.Table:
+        links = _first_links(entries, questions, percent) if entries.num_rows and questions.num_rows else []
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return held.cogroup(asking).applyInArrow(compare, "a long, b long")
+
+
+def _first_links(entries: pa.Table, questions: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """For each question the first entry whose set overlaps enough, if there is one."""
+    lists = entries.column("shared").combine_chunks()
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    shingles = lists.flatten().to_numpy()
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    sizes, members = entries.column("size").to_numpy(), entries.column("member").to_numpy()
+    links = []
+    asking = zip(*[questions.column(c).to_pylist() for c in ("own_member", "own_size")], questions.column("own_shared"), strict=True)
+    for member, size, shared in asking:
+        own = shared.values.to_numpy()
+        low, high = np.searchsorted(shingles, own, "left"), np.searchsorted(shingles, own, "right")
+        many = high - low
+        found = owner[np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)]
+        common = np.bincount(found, minlength=len(sizes))
+        hits = np.flatnonzero(common * (100 + percent) >= percent * (sizes + size))
+        if len(hits):
+            links.append((member, int(members[hits[0]])))
+    return links
+
+
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    components = connected_components(links).select(F.col("node").alias("member"), "component")
+    labelled = members.join(components, "member", "left").withColumn("component", F.coalesce("component", "member"))
+    return materialize(labelled, "labelled_sets")
 
 
 def link_near_copies(
@@ -196,15 +261,10 @@ def link_near_copies(
     members = materialize(members, "distinct_sets")
     rows = materialize(_prefix_rows(members), "prefixes")
 
-    links = None
-    labelled = members.withColumn("component", F.col("member"))
-    for step in range(LEADER_ROUNDS + 1):
-        pairs = _leader_pairs(rows, labelled, percent, step) if step < LEADER_ROUNDS else _all_pairs(rows, labelled, percent)
-        found = materialize(_verified(pairs, members, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links).select(F.col("node").alias("member"), "component")
-        labelled = members.join(components, "member", "left").withColumn("component", F.coalesce("component", "member"))
-
+    links = materialize(_verified(_leader_pairs(rows, members, percent), members, percent), "links")
+    likely = _labelled(members, links)
+    links = links.unionByName(materialize(_remaining_links(rows, likely, percent), "links"))
+    labelled = _labelled(members, links)
     smallest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = materialize(labelled.select(*same_set, "component").join(smallest, "component").drop("component"), "classes")
     own = described.select("id", *same_set).join(classes, same_set, "left")
