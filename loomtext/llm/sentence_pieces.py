@@ -123,6 +123,7 @@ class PieceCodec:
         self._tokenizer = model.tokenizer()
         self._reference = sentencepiece.SentencePieceProcessor(model_proto=message)
         self._cache = UnitCache(self._encode_words)
+        self._spelled = [_spelled(piece, kind) for piece, _, kind in model.pieces]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         marked = [w.replace(" ", MARK) for w in words]
@@ -163,10 +164,20 @@ class PieceCodec:
         return self._cache.ids([self._words(self.normalize(t)) for t in texts])
 
     def decode(self, ids: list[bytes]) -> list[str]:
-        texts = self._tokenizer.decode_batch([np.frombuffer(i, "<u4").tolist() for i in ids], skip_special_tokens=False)
+        spelled = self._spelled.__getitem__
+        texts = [b"".join(map(spelled, np.frombuffer(i, "<u4").tolist())).decode(errors="replace") for i in ids]
         return [t[1:] if self._add_prefix and t.startswith(" ") else t for t in texts]
 
 
+def _spelled(piece: str, kind: int) -> bytes:
+    """What a piece stands for in a decoded text."""
+    if kind == BYTE:
+        return bytes([int(piece[3:5], 16)])  # <0x41>
+    if kind == UNKNOWN:
+        return " ⁇ ".encode()
+    return b"" if kind == CONTROL else piece.replace(MARK, " ").encode()
+
+
 _codecs: dict[int, PieceCodec] = {}
 
 
