@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import corpus, history, model, review, scoring, splits, text
+from .plans import corpus, history, model, review, scoring, splits, stored_model, text
 from .session import new_work_path
 
 REPORT_MODULES = (corpus, splits, text, scoring, history, review, model)
@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream":
         from .streaming import live
 
-        text_model = model.TextModel(spark, args.tables_dir)
+        text_model = stored_model.stored_classifier(spark, args.tables_dir)
         work = args.out or new_work_path(spark, "live")
         scored = live.run_scoring(spark, args.landing_dir, f"{work}/sink", f"{work}/checkpoint", text_model.score)
         print(f"scored lines in {work}/sink: {scored.count()}")

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import small_table
+from ..session import materialize, small_table
 
 
 def label_counts(df: DataFrame, label_col: str = "label") -> DataFrame:
@@ -154,3 +154,19 @@ def text_label_conflicts(df: DataFrame, text_col: str = "text", label_col: str =
         F.sum("_n").alias("n_rows"), F.sort_array(F.collect_list(label_col)).alias("labels")
     )
     return per_text.where(F.size("labels") >= 2).select(F.col(text_col).alias("text"), "n_rows", "labels")
+
+
+def split_label_balance(rows: DataFrame) -> DataFrame:
+    """Per label and split: rows, share of the split, share of the whole and the ratio of both."""
+    splits = ("train", "test")
+    counts = materialize(rows.groupBy("label").agg(*[F.count_if(F.col("split") == s).alias(s) for s in splits]), "split_counts")
+    totals = counts.agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in splits]).first()
+
+    def share(n: Column, total: int) -> Column:
+        return F.try_divide(n.cast("double"), F.lit(float(total)))
+
+    n_of = F.explode(F.array(*[F.struct(F.lit(s).alias("split"), F.col(s).alias("n"), F.lit(totals[s]).alias("total")) for s in splits]))
+    corpus_share = share(F.col("train") + F.col("test"), totals["train"] + totals["test"])
+    long = counts.select("label", corpus_share.alias("corpus_share"), n_of.alias("part")).select("label", "corpus_share", "part.*")
+    long = long.withColumn("share", F.try_divide(F.col("n").cast("double"), F.col("total").cast("double")))
+    return long.select("label", "split", "n", "share", "corpus_share", (F.col("share") / F.col("corpus_share")).alias("ratio"))

@@ -83,3 +83,15 @@ def rereviews(df: DataFrame) -> DataFrame:
     return per_gid.where(F.col("n_rows") > 1).select(
         "gid", "n_rows", "n_files", "labels", (F.col("_n_final") > 1).alias("changed")
     )
+
+
+def newest_verdicts(review: DataFrame) -> DataFrame:
+    """The review row of every gid that stands last in its latest workbook, by name and row number."""
+    row = F.struct("file_name", "row_no", *[c for c in review.columns if c not in ("gid", "file_name", "row_no")])
+    return review.groupBy("gid").agg(F.max(row).alias("row")).select("gid", "row.*")
+
+
+def refresh_corpus(corpus: DataFrame, review: DataFrame) -> DataFrame:
+    """gid, label, text: the newest verdict of each reviewed gid and all corpus rows of the others."""
+    newest = select_training_columns(correct_labels(newest_verdicts(review)))
+    return corpus.select("gid", "label", "text").join(newest.select("gid"), "gid", "left_anti").unionByName(newest)

@@ -29,8 +29,6 @@ from ..operators import labels as lab
 from ..operators import model as md
 from ..operators import sampling
 from ..operators import text as tx
-from ..operators.encoder import HashedEncoderFactory
-from ..operators.encoder import embed_texts as run_encoder
 from ..operators.scoring import Head, load_head
 from ..session import new_work_path, read_table, small_table, spread_for_python
 from ..sources.checkpoint import ModelState, load_model, save_model
@@ -344,25 +342,7 @@ def fit_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("gid", "label", text_model.head.label_of(F.col("prediction").cast("int")).alias("predicted"))
 
 
-# ---- encoder inference ----------------------------------------------------
-
-EMBED_DIM = 64
-
-
-def embed_texts(spark: SparkSession, tables_dir: str, batch_size: int = 16) -> DataFrame:
-    """Encode every headline and keep the encoder's first-position vector.
-
-    Uses the deterministic hashed-embedding encoder sized to the vocabulary;
-    pass another factory to ``operators.encoder.embed_texts`` for a trained one.
-    """
-    corpus = spread_for_python(read_table(spark, tables_dir, "headlines").select("gid", "text"))
-    tables = text_jobs.tokenizer_tables(spark, tables_dir)
-    encoded = text_jobs.encoded_corpus(corpus, tables)
-    vocab_size = max(tables.vocab.values()) + 1
-    return run_encoder(encoded, HashedEncoderFactory(vocab_size, EMBED_DIM, SEED), EMBED_DIM, batch_size)
-
-
-# ---- text model shared with live scoring -----------------------------------
+# ---- text model without an encoder -----------------------------------
 
 
 class TextModel:

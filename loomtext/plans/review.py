@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import review as rv
-from ..session import new_work_path, read_table
+from ..session import materialize, new_work_path, read_table
 from ..sources.csv import read_labeled_csv, write_table_csv
 from ..sources.text_files import write_lines
 from ..sources.workbook import REVIEW_SHEET, read_review_workbooks
@@ -104,3 +104,23 @@ g AS (SELECT gid, count(*) AS n_rows, count(DISTINCT file_name) AS n_files,
       FROM f GROUP BY gid)
 SELECT gid, n_rows, n_files, labels, n_final > 1 AS changed FROM g WHERE n_rows > 1
 """
+
+
+def refresh_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus with every reviewed headline replaced by one row of its newest verdict.
+
+    Written as a headed, quoted UTF-8 CSV as well.
+    """
+    fresh = rv.refresh_corpus(read_table(spark, tables_dir, "headlines"), read_table(spark, tables_dir, "review_rows"))
+    fresh = materialize(fresh, "refreshed_corpus")
+    write_table_csv(fresh, new_work_path(spark, "refreshed_corpus_csv"))
+    return fresh
+
+
+REFRESH_CORPUS_SQL = """
+WITH newest AS (
+  SELECT * FROM review_rows QUALIFY row_number() OVER (PARTITION BY gid ORDER BY file_name DESC, row_no DESC) = 1)
+SELECT gid, CASE WHEN flag = '否' THEN assigned ELSE corrected END AS label, title AS text FROM newest
+UNION ALL
+SELECT gid, label, text FROM headlines WHERE gid NOT IN (SELECT gid FROM review_rows)
+"""

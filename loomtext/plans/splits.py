@@ -275,3 +275,19 @@ SELECT p.gid, p.label, dd.label_id, dd.weight, p.split,
 FROM p JOIN dd ON p.label = dd.label
 """
 )
+
+
+def split_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a training set of the headlines and audit how each label is shared out over its splits."""
+    stored = materialize(training_set(read_table(spark, tables_dir, "headlines")), "training_set")
+    return lab.split_label_balance(stored)
+
+
+SPLIT_LABEL_BALANCE_SQL = """
+WITH c AS (SELECT label, count(*) AS c FROM headlines WHERE label IS NOT NULL GROUP BY label),
+t AS (SELECT label, c, CAST(floor(CAST(0.2 AS DOUBLE) * c) AS BIGINT) AS test FROM c),
+n AS (SELECT label, c, 'test' AS split, test AS n FROM t UNION ALL SELECT label, c, 'train', c - test FROM t),
+s AS (SELECT *, CAST(n AS DOUBLE) / nullif(sum(n) OVER (PARTITION BY split), 0) AS share,
+             CAST(c AS DOUBLE) / (SELECT sum(c) FROM c) AS corpus_share FROM n)
+SELECT label, split, n, share, corpus_share, share / corpus_share AS ratio FROM s
+"""

@@ -98,9 +98,9 @@ def run_scoring(
     spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, score
 ) -> DataFrame:
     """Score the scorable lines that have arrived with ``score`` (a DataFrame
-    function adding probs, label_probs, predicted and prob) and append them."""
+    function adding predicted, prob and label_probs) and append them."""
     scored = score(scorable_lines(read_feed(spark, landing_dir)))
-    cols = ["line_id", "arrived_at", "text", "probs", "label_probs", "predicted", "prob"]
+    cols = ["line_id", "predicted", "prob", "label_probs"]
     append_to_table(scored.select(*cols), sink_dir, checkpoint_dir)
     return spark.read.parquet(sink_dir)
 

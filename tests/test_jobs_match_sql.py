@@ -55,6 +55,8 @@ JOBS = [
     (review, "export_class_list"),
     (review, "workbook_error_rates"),
     (review, "review_rereviews"),
+    (review, "refresh_corpus"),
+    (splits, "split_label_balance"),
     (corpus, "text_label_conflicts"),
     (model, "train_step"),
     (model, "checkpoint_round_trip"),
@@ -71,7 +73,8 @@ def test_job_matches_sql(spark, tables, module, name):
 @pytest.mark.parametrize(
     "module,name",
     [(corpus, "validate_corpus"), (splits, "stratified_split"), (splits, "cap_per_label"), (text, "lowercase_text"),
-     (scoring, "evaluate_test_split"), (history, "run_summary"), (review, "correction_changes")],
+     (scoring, "evaluate_test_split"), (history, "run_summary"), (review, "correction_changes"), (review, "refresh_corpus"),
+     (splits, "split_label_balance")],
     ids=lambda x: getattr(x, "__name__", x),
 )
 def test_job_matches_sql_on_odd_rows(spark, odd_tables, module, name):

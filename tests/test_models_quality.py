@@ -51,14 +51,6 @@ def test_step_training_reaches_the_quality_bar(spark, mid_tables):
     assert accuracy >= 85 and accuracy >= majority + 20
 
 
-def test_encoder_vectors(spark, tables):
-    rows = jobs.embed_texts(spark, tables).collect()
-    again = {r.gid: r.vector for r in jobs.embed_texts(spark, tables).collect()}
-    widths = {len(r.vector) for r in rows if r.vector is not None}
-    assert widths == {64}
-    assert all(again[r.gid] == r.vector for r in rows if r.vector is not None)
-
-
 def test_class_weighted_fit(spark, mid_tables):
     rows = jobs.fit_classifier(spark, mid_tables, weighted=True).collect()
     hits, majority = _shares(rows)

@@ -34,9 +34,9 @@ def test_intake_equals_batch_across_restart(spark, scratch):
 
 
 def test_scoring_and_counts_equal_batch_across_restart(spark, tables, scratch):
-    from loomtext.plans.model import TextModel
+    from loomtext.plans.stored_model import stored_classifier
 
-    model = TextModel(spark, tables)
+    model = stored_classifier(spark, tables)
     feed = spark.read.parquet(f"{tables}/live_texts.parquet")
     landing = f"{scratch}/landing"
     mid = feed.agg(F.percentile_approx("line_id", 0.5)).collect()[0][0]

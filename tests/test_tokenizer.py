@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import math
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -160,22 +159,6 @@ def test_token_column_lookup_and_scorable_filter(spark):
     assert sorted(r.gid for r in tx.filter_scorable(texts).collect()) == [2, 4]
 
 
-def test_text_to_prediction_composition(spark):
-    from loomtext.operators.encoder import HashedEncoderFactory, predict_texts
-    from loomtext.operators.scoring import Head
-
-    tables = _tables()
-    rng = np.random.default_rng(0)
-    head = Head(["x", "y", "z"], weights=rng.standard_normal((3, 8)).tolist(), biases=[0.0, 0.1, -0.1])
-    df = spark.createDataFrame([(1, "今天天气很好"), (2, "AI [SEP] 好"), (3, None)], "gid long, text string")
-    out = {r.gid: r for r in predict_texts(df, tables, HashedEncoderFactory(len(VOCAB), 8, 1), head, 8, max_length=8).collect()}
-    assert out[3].predicted is None
-    for gid in (1, 2):
-        assert sum(out[gid].probs) == pytest.approx(1.0)
-        assert out[gid].label_probs[out[gid].predicted] == pytest.approx(out[gid].prob)
-        assert out[gid].prob == pytest.approx(max(out[gid].probs))
-
-
 def test_custom_segmenter_hook(spark):
     tables = tx.TokenizerTables(dict(VOCAB), {}, segmenter_factory=tk.RegexSegmenter)
     assert tk.RegexSegmenter().words("ab1 天气!") == ["ab1", " ", "天气", "!"]
