@@ -5,12 +5,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import review as rv
 from ..session import materialize, new_work_path, read_table
 from ..sources.csv import read_labeled_csv, write_table_csv
-from ..sources.text_files import write_lines
-from ..sources.workbook import REVIEW_SHEET, read_review_workbooks
+from ..sources.text_files import read_vocab, write_lines
+from ..sources.workbook import (
+    CLASS_LIST_HEADER,
+    CLASS_LIST_SCHEMA,
+    CLASS_LIST_SHEET,
+    REVIEW_SHEET,
+    read_review_workbooks,
+    read_workbook_sheet,
+)
 
 log = logging.getLogger(__name__)
 
@@ -124,3 +132,16 @@ SELECT gid, CASE WHEN flag = '否' THEN assigned ELSE corrected END AS label, ti
 UNION ALL
 SELECT gid, label, text FROM headlines WHERE gid NOT IN (SELECT gid FROM review_rows)
 """
+
+
+def write_label_file(spark: SparkSession, workbooks_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the classes of a workbook's class-list sheet to a text file, one per line, in sheet order.
+
+    Returns the lines of the file with their numbers from 1.  Empty cells give
+    no line; a class that is listed twice gives two.
+    """
+    sheet = read_workbook_sheet(spark, workbooks_dir, CLASS_LIST_SHEET, CLASS_LIST_SCHEMA, CLASS_LIST_HEADER)
+    lines = rv.class_list_lines(sheet.where("label != ''"))
+    path = out_path or new_work_path(spark, "label_file")
+    write_lines(lines, "label", "line_no", path)
+    return read_vocab(spark, path).select((F.col("token_id") + 1).cast("long").alias("line_no"), F.col("token").alias("label"))
