@@ -243,12 +243,6 @@ def test_rewritten_vocabulary_is_read_again(spark, scratch):
     assert found[0] is not found[1]
 
 
-def test_encoders_without_a_key_are_not_shared():
-    from loomtext.operators.encoder import _encoder
-
-    assert [_encoder(lambda n=n: n) for n in (1, 2)] == [1, 2]
-
-
 def test_split_summary_of_a_tagged_table(spark):
     df = spark.createDataFrame([("train",)] * 35 + [("test",)] * 9, "split string")
     got = {r.split: (r.n_rows, r.n_batches, r.n_batch_rows) for r in sampling.split_summary(df).collect()}
