@@ -8,6 +8,7 @@ asked for.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 1000
+LONG_WORD = 512  # polynomials modulo 2^64 can clash by construction from about 1,000 bytes on
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -93,8 +95,17 @@ class RangeHash:
         return mix((self._sums[size:] - self._sums[:n]) * self._inverse[:n]) if n > 0 else np.zeros(0, np.uint64)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z folded, and where each text's words start among them.
+def window_hashes(items: np.ndarray, size: int) -> np.ndarray:
+    """The hash of ``size`` neighbouring 64-bit items from every position that has as many."""
+    powers, inverse = _powers_to(len(items))
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(items * powers[: len(items)], out=sums[1:])
+    n = len(sums) - size
+    return mix((sums[size:] - sums[:n]) * inverse[:n]) if n > 0 else np.zeros(0, np.uint64)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, folded: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and where each text's words start among them; ``folded`` treats A-Z as a-z.
 
     A word is a run of bytes other than space and \\t \\n \\v \\f \\r.
     """
@@ -111,4 +122,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[:-1] = inside[1:]
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    return RangeHash(data, folded=True).of(starts, ends), np.searchsorted(starts, offsets)
+    hashes = RangeHash(data, folded).of(starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+        word = data[starts[i] : ends[i]].tobytes()
+        digest = hashlib.blake2b(word.lower() if folded else word, digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes, np.searchsorted(starts, offsets)
