@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize, read_table, ship_package
@@ -65,7 +65,7 @@ def _shingles(texts: pa.Array) -> Iterator[np.ndarray]:
 def describe_sets(docs: DataFrame, repeated: RepeatedKeys, percent: int) -> DataFrame:
     """Per row: set size, a 128-bit signature, and for rows that may have a partner their repeated shingles.
 
-    ``shared`` holds the numbers of the repeated shingles, rarest first, and
+    ``shared`` holds the hashes of the repeated shingles, rarest first, and
     ``in_prefix`` how many of them belong to the prefix.  It is null when the
     prefix has no repeated shingle.
     """
@@ -86,7 +86,7 @@ def describe_sets(docs: DataFrame, repeated: RepeatedKeys, percent: int) -> Data
                     once = n - int(found.sum())
                     prefix = n + (-percent * n // 100) + 1 - once
                     if n and prefix > 0:
-                        own, times = numbers[a:b][found], counts[a:b][found]
+                        own, times = hashes[a:b][found].view(np.int64), counts[a:b][found]
                         shared.append(own[np.lexsort((own, times))])
                         in_prefix.append(prefix)
                     else:
@@ -123,21 +123,27 @@ def _prefixes_meet(percent: int) -> Column:
     return rest * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))
 
 
-def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs of members (a, b) whose whole sets overlap enough."""
-    sets = members.select("member", "size", "shared")
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of members (a, b) whose whole sets overlap enough.
+
+    Pairs are written first, so that the planner knows their size and moves
+    them to the sets while they are few, and not the sets to them.
+    """
+    pairs = materialize(pairs, "likely_pairs")
     a, b = (sets.select(*[F.col(c).alias(f"{side}_{c}") for c in sets.columns]) for side in "ab")
-    both = pairs.join(a, F.col("a") == F.col("a_member")).join(b, F.col("b") == F.col("b_member"))
+    asked = materialize(pairs.select("b").distinct(), "asked_members")
+    partners = materialize(b.join(asked, F.col("b") == F.col("b_member")).drop("b"), "asked_sets")
+    both = pairs.join(a, F.col("a") == F.col("a_member")).join(partners, F.col("b") == F.col("b_member"))
     common = F.size(F.array_intersect("a_shared", "b_shared"))
     return both.where(common * (100 + percent) >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b")
 
 
 def _leader_pairs(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members that are likely to link, a few for each.
+    """Pairs of members that are likely to link, one for each.
 
     Every shingle has ``LEADERS`` leaders, chosen by hash, so the first member
-    of a group meets a bounded number of them; it is paired with those that
-    share most of its prefix.  The other members of a group are paired with
+    of a group meets a bounded number of them; it is paired with the one that
+    shares most of its prefix.  The other members of a group are paired with
     its first one.
     """
     firsts = materialize(members.groupBy("group", "size").agg(F.min("member").alias("member"), F.count(F.lit(1)).alias("n")), "first_members")
@@ -147,13 +153,12 @@ def _leader_pairs(rows: DataFrame, members: DataFrame, percent: int) -> DataFram
     leaders = materialize(leaders.select("shingle", F.explode("leads").alias("lead")).select("shingle", "lead.*"), "leaders")
     met = tagged.alias("a").join(leaders.alias("b"), "shingle").where((F.col("a.member") != F.col("b.member")) & _prefixes_meet(percent))
     shares = met.groupBy(F.col("a.member").alias("a"), F.col("b.member").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-    nearest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("n"), "b"))
-    across = shares.withColumn("nth", nearest).where(F.col("nth") <= LEADERS).select("a", "b")
+    across = shares.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     within = members.join(firsts.where("n > 1").select("group", "size", F.col("member").alias("b")), ["group", "size"])
     return across.unionByName(within.where("member != b").select(F.col("member").alias("a"), "b"))
 
 
-def _remaining_links(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _remaining_links(rows: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For each member and each other component it may link with, links (a, b) if there are any.
 
     Members of the smaller component ask the larger one.  Its members lie in
@@ -185,9 +190,12 @@ def _remaining_links(rows: DataFrame, members: DataFrame, percent: int) -> DataF
         return F.explode(F.sequence(F.lit(0).cast("long"), parts(n) - 1))
 
     asked = materialize(asks.groupBy("target", "members").agg(F.count(F.lit(1)).alias("questions")), "asked_components")
-    held = members.select("member", "component", "size", "shared").join(asked.withColumnRenamed("target", "component"), "component")
+    held = members.select("member", "component").join(asked.withColumnRenamed("target", "component"), "component")
+    involved = materialize(held.select("member").union(asks.select("member")).distinct(), "involved_members")
+    sets = materialize(sets.join(involved, "member"), "involved_sets")
+    held = held.join(sets, "member")
     held = held.withColumn("block", part("member", parts("members"))).withColumn("turn", each("questions"))
-    own = members.select(*[F.col(c).alias(f"own_{c}") for c in ("member", "size", "shared")])
+    own = sets.select(*[F.col(c).alias(f"own_{c}") for c in sets.columns])
     asking = asks.select("target", "members", F.col("member").alias("own_member")).join(asked, ["target", "members"]).join(own, "own_member")
     asking = asking.withColumn("turn", part("own_member", parts("questions"))).withColumn("block", each("members"))
     held = held.select("component", "block", "turn", "member", "size", "shared").groupBy("component", "block", "turn")
@@ -245,7 +253,7 @@ def link_near_copies(
     spark = docs.sparkSession
     ship_package(spark)
     typed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    splits = slices or max(8, typed.rdd.getNumPartitions())
+    splits = slices or max(8, 4 * typed.rdd.getNumPartitions())
     repeated = count_repeated(typed.select("text"), _shingles, splits, "shingles")
     described = materialize(describe_sets(typed, repeated, percent), "shingle_sets")
 
@@ -261,9 +269,11 @@ def link_near_copies(
     members = materialize(members, "distinct_sets")
     rows = materialize(_prefix_rows(members), "prefixes")
 
-    links = materialize(_verified(_leader_pairs(rows, members, percent), members, percent), "links")
+    sets = members.select("member", "size", "shared")
+    members = members.drop("shared", "prefix")
+    links = materialize(_verified(_leader_pairs(rows, members, percent), sets, percent), "links")
     likely = _labelled(members, links)
-    links = links.unionByName(materialize(_remaining_links(rows, likely, percent), "links"))
+    links = links.unionByName(materialize(_remaining_links(rows, likely, sets, percent), "links"))
     labelled = _labelled(members, links)
     smallest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = materialize(labelled.select(*same_set, "component").join(smallest, "component").drop("component"), "classes")

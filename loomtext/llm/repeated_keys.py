@@ -62,6 +62,16 @@ def _short(hashes: np.ndarray, slices: int) -> np.ndarray:
     return (hashes << np.uint64(slices.bit_length() - 1) >> np.uint64(32)).astype("<u4")
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, all first bytes before all second bytes: the last ones are zeros, which compress."""
+    return np.diff(keys, prepend=keys.dtype.type(0)).view(np.uint8).reshape(len(keys), 4).T.tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.uint32)
+
+
 def count_repeated(
     texts: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.ndarray]], splits: int, name: str
 ) -> RepeatedKeys:
@@ -89,14 +99,15 @@ def count_repeated(
         short, runs = _short(hashes, slices), list(runs_of(slice_of(hashes, slices)))
         columns = [
             pa.array([s for s, _, _ in runs], pa.int32()),
-            pa.array([short[a:b].tobytes() for _, a, b in runs], pa.binary()),
+            pa.array([_packed(short[a:b]) for _, a, b in runs], pa.binary()),
             pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in runs], pa.binary()),
         ]
         return pa.RecordBatch.from_arrays(columns, ["slice", "keys", "times"])
 
     def merge(table: pa.Table) -> pa.Table:
         s = table.column("slice")[0].as_py()
-        keys, times = merge_counts(joined(table, "keys", "<u4"), joined(table, "times", "<u4").astype(np.int64))
+        keys = np.concatenate([_unpacked(x.as_buffer()) for x in table.column("keys")])
+        keys, times = merge_counts(keys, joined(table, "times", "<u4").astype(np.int64))
         repeated = times > 1
         save_array(folder, f"key-{s}", keys[repeated])
         save_array(folder, f"count-{s}", np.minimum(times[repeated], 2**32 - 1).astype("<u4"))

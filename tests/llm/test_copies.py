@@ -126,3 +126,10 @@ def test_texts_without_repeats_keep_their_rows_and_columns(spark):
 @pytest.mark.parametrize("job", [find_copies, drop_copies, link_near_copies, drop_near_copies, cut_repeats, without_repeats])
 def test_empty_table(spark, job):
     assert job(table(spark, odd_rows()).where("false")).count() == 0
+
+
+def test_short_texts_with_similar_hashes_stay_apart(spark):
+    """Made-up words whose hashes agree in the bits that count shingles."""
+    rows = [(1, "w460488 x3223416"), (2, "w196755 x1377285"), (3, "w460488 x3223416"), (4, "w196755 x1377285")]
+    got = link_near_copies(table(spark, rows), slices=8).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 1, 4: 2}
