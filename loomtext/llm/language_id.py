@@ -11,7 +11,6 @@ into one matrix, and a batch of texts is scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +33,6 @@ UNKNOWN = "und"
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[*range(65), *range(91, 97), *range(123, 128)]] = 32  # all but letters are gaps between words
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -59,14 +57,27 @@ def _kernel_rows(block: np.ndarray) -> np.ndarray:
     return block / np.sqrt(np.maximum(block.sum(axis=1, keepdims=True), 1))
 
 
-def fit_languages(texts: list[str], languages: list[str]) -> tuple[list[str], np.ndarray]:
-    """The languages and the scoring matrix: n-gram presence times matrix gives a value per language."""
+def packed_presence(texts: pa.Array) -> list[bytes]:
+    """The n-grams of each text as a bit map of fixed size."""
+    return [row.tobytes() for _, _, block in presence(texts) for row in np.packbits(block.astype(bool), axis=1)]
+
+
+def _opened(texts: list[bytes]) -> np.ndarray:
+    bits = np.frombuffer(b"".join(texts), np.uint8).reshape(len(texts), -1)
+    return _kernel_rows(np.unpackbits(bits, axis=1).astype(np.float32))
+
+
+def fit_languages(texts: list[bytes], languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The languages and the scoring matrix: n-gram presence times matrix gives a value per language.
+
+    Texts are given as bit maps of their n-grams.
+    """
     names = sorted(set(languages))
     if not names:
         return [], np.zeros((DIMENSIONS, 0), np.float32)
     landmarks = np.unique(np.linspace(0, len(texts) - 1, min(LANDMARKS, len(texts))).astype(int))
-    anchor = np.concatenate([_kernel_rows(b) for _, _, b in presence(pa.array([texts[i] for i in landmarks]))])
-    to_anchors = np.concatenate([_kernel_rows(b) @ anchor.T for _, _, b in presence(pa.array(texts))]).astype(float)
+    anchor = _opened([texts[i] for i in landmarks])
+    to_anchors = np.concatenate([_opened(texts[i : i + 500]) @ anchor.T for i in range(0, len(texts), 500)]).astype(float)
     values, vectors = np.linalg.eigh((anchor @ anchor.T).astype(float))
     kept = values > 1e-4 * values.max()
     nystrom = vectors[:, kept] / np.sqrt(values[kept])
@@ -88,7 +99,8 @@ def identify(
 
     Columns: doc_id, held_out, lang_pred, score (0 to 1).  The model learns
     from documents outside the held-out fold that have an id, a language and a
-    letter in their text.  A null text and one without a letter are ``und``
+    letter in their text: up to 300 per language, and fewer of each where there
+    are so many languages that these would pass 60,000.  A null text and one without a letter are ``und``
     with score 0, and so is everything when there is nothing to learn from.
     Rows that repeat an id each get a row.
     """
@@ -97,18 +109,25 @@ def identify(
     usable = typed.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & ~held_out)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= TEXTS_PER_LANGUAGE)
-    sample = usable.join(chosen.select("doc_id", "lang", "nth").dropDuplicates(["doc_id", "lang"]), ["doc_id", "lang"])
-    sample = sample.where(F.col("text").rlike(r"\p{L}")).dropDuplicates(["doc_id", "lang"])
-    rows = collect_bounded(sample, MAX_TRAINING_TEXTS, "the sample of texts with a known language")
+    chosen = chosen.orderBy("nth", "lang").limit(MAX_TRAINING_TEXTS).groupBy("doc_id", "lang").agg(F.min("nth").alias("nth"))
+    sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).where(F.col("text").rlike(r"\p{L}"))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = pa.array(packed_presence(batch.column(2)), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), bits], ["nth", "lang", "grams"])
+
+    described = map_arrow(sample.select("nth", "lang", "text"), features, "nth int, lang string, grams binary")
+    rows = collect_bounded(described.dropDuplicates(["nth", "lang"]), MAX_TRAINING_TEXTS, "the sample of texts with a known language")
     rows = sorted(rows, key=lambda r: (r["nth"], r["lang"]))
-    names, matrix = fit_languages([r["text"] for r in rows], [r["lang"] for r in rows])
+    names, matrix = fit_languages([r["grams"] for r in rows], [r["lang"] for r in rows])
     shipped = docs.sparkSession.sparkContext.broadcast(matrix)  # one column per language
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = np.full(batch.num_rows, UNKNOWN, object)
             scores = np.zeros(batch.num_rows)
-            has_letter = np.array([bool(t and _LETTER.search(t)) for t in batch.column(1).to_pylist()], bool)
+            has_letter = np.array([any(map(str.isalpha, t or "")) for t in batch.column(1).to_pylist()], bool)
             for first, end, block in presence(batch.column(1)) if names else ():
                 values = (block @ shipped.value) / np.sqrt(np.maximum(block.sum(axis=1, keepdims=True), 1))
                 shares = np.clip((values + 1) / 2, 1e-6, None)

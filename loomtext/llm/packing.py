@@ -14,7 +14,6 @@ poorest are empty.
 
 from __future__ import annotations
 
-import heapq
 import os
 import zlib
 from bisect import bisect_left, bisect_right, insort
@@ -110,64 +109,58 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
 def swap_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Empty underfull bins by moves and exchanges that raise the sum of squared fills.
 
-    The poorest bin gives to the others: a piece moves to the fullest bin with
-    room for it, or a bin takes a piece for one or for two smaller ones of its
-    own and gets fuller by that.  Every step raises the sum of squares, a whole
-    number with a bound, so the search ends.
+    Any underfull bin may take one or two pieces of any other and give up to
+    two of its own for them, if it gets fuller by that than the other was.  So
+    every step raises the sum of squares, a whole number with a bound, and the
+    search ends: when no step is left, or when the pieces would not fit into
+    fewer bins anyway.
     """
     size = lengths.tolist()
     fill = [sum(size[i] for i in b) for b in bins]
-    open_bins = [b for b in range(len(bins)) if fill[b] < capacity]
-    order = [(fill[b], b) for b in open_bins]
-    heapq.heapify(order)
-    receivers = set(open_bins)
-    while order:
-        held, poor = heapq.heappop(order)
-        if poor not in receivers or held != fill[poor]:
+    under = {b for b in range(len(bins)) if fill[b] < capacity}
+    offers = sorted((total, b, items) for b in under for total, items in _handfuls(bins[b], size))
+    waiting = sorted(under, key=lambda b: fill[b])
+    while waiting and capacity * (len(under) - 1) >= sum(fill[b] for b in under):
+        taker = waiting.pop()
+        gain, giver, there, back = _best_exchange(taker, fill, [(0, ()), *_handfuls(bins[taker], size)], offers, capacity)
+        if not gain:
             continue
-        receivers.discard(poor)
-        if capacity * len(receivers) - sum(fill[b] for b in receivers) < fill[poor]:
-            break  # the others have less room in all than this bin holds, and so it is for all that follow
-        while bins[poor] and _give(bins, fill, size, poor, receivers, capacity):
-            pass
+        for b, out, into in ((giver, there, back), (taker, back, there)):
+            for total, items in _handfuls(bins[b], size):
+                offers.pop(bisect_left(offers, (total, b, items)))
+            bins[b] = [i for i in bins[b] if i not in out] + list(into)
+            fill[b] += gain if b == taker else -gain
+            if 0 < fill[b] < capacity:
+                for total, items in _handfuls(bins[b], size):
+                    insort(offers, (total, b, items))
+            else:
+                under.discard(b)
+        waiting = sorted(under, key=lambda b: fill[b])
     return [b for b in bins if b]
 
 
-def _give(bins: list[list[int]], fill: list[int], size: list[int], poor: int, receivers: set[int], capacity: int) -> bool:
-    """One improving step that takes tokens out of ``poor``; False if there is none."""
-    for item in sorted(bins[poor], key=lambda i: -size[i]):
-        fits = [b for b in receivers if fill[b] + size[item] <= capacity]
-        if fits:
-            _exchange(bins, fill, size, poor, max(fits, key=lambda b: (fill[b], -b)), [item], [])
-            return True
-    best = (0, -1, [], [])
-    mine = sorted(bins[poor], key=lambda i: size[i])
-    sizes = [size[i] for i in mine]
-    for other in receivers:
-        room = capacity - fill[other]
-        theirs = sorted(bins[other], key=lambda i: size[i])
-        gives = [([i], size[i]) for i in theirs] + [([i, j], size[i] + size[j]) for n, i in enumerate(theirs) for j in theirs[:n]]
-        for back, total in gives:
-            at = bisect_right(sizes, total + room) - 1
-            gain = sizes[at] - total if at >= 0 else 0
-            if gain > best[0]:
-                best = (gain, other, [mine[at]], back)
-        if best[0] == room and best[1] == other:
+def _handfuls(items: list[int], size: list[int]) -> list[tuple[int, tuple[int, ...]]]:
+    """All single pieces and pairs of a bin, with their sizes."""
+    pairs = [(size[i] + size[j], (i, j)) for n, i in enumerate(items) for j in items[:n]]
+    return [(size[i], (i,)) for i in items] + pairs
+
+
+def _best_exchange(
+    taker: int, fill: list[int], own: list[tuple[int, tuple[int, ...]]], offers: list[tuple[int, int, tuple[int, ...]]], capacity: int
+) -> tuple[int, int, tuple[int, ...], tuple[int, ...]]:
+    """(gain, giver, pieces taken, pieces given) of the step that fills the bin most; gain 0 if there is none."""
+    room = capacity - fill[taker]
+    best: tuple[int, int, tuple[int, ...], tuple[int, ...]] = (0, -1, (), ())
+    for total, back in own:
+        at = bisect_right(offers, total + room, key=lambda offer: offer[0]) - 1
+        while at >= 0 and offers[at][0] - total > best[0]:
+            offered, giver, there = offers[at]
+            if giver != taker and fill[taker] + offered - total > fill[giver]:
+                best = (offered - total, giver, there, back)
+            at -= 1
+        if best[0] == room:
             break
-    gain, other, there, back = best
-    # The sum of squares rises if the receiver was at least as full as the giver will be.
-    if gain and fill[other] + gain > fill[poor] - gain and fill[other] >= fill[poor] - gain:
-        _exchange(bins, fill, size, poor, other, there, back)
-        return True
-    return False
-
-
-def _exchange(bins: list[list[int]], fill: list[int], size: list[int], a: int, b: int, to_b: list[int], to_a: list[int]) -> None:
-    bins[a] = [i for i in bins[a] if i not in to_b] + to_a
-    bins[b] = [i for i in bins[b] if i not in to_a] + to_b
-    gain = sum(size[i] for i in to_b) - sum(size[i] for i in to_a)
-    fill[a] -= gain
-    fill[b] += gain
+    return best
 
 
 def pack(lengths: np.ndarray, capacity: int) -> list[list[int]]:

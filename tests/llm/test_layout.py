@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loomtext.llm.hash_ring import assign_shards, bounded_loads
-from loomtext.llm.packing import pack, pack_documents
+from loomtext.llm.packing import best_fit, pack, pack_documents
 from loomtext.llm.prefix_forest import PrefixForest, nearest
 
 from .cases import odd_rows, table
@@ -62,8 +63,23 @@ def test_packing_keeps_every_piece_and_fits(sizes):
 
 
 def test_swaps_empty_a_bin():
-    # Longest first leaves three bins; exchanging pieces makes two full ones.
-    assert len(pack(np.array([44, 24, 24, 22, 21, 17, 8, 8, 6, 6]), 60)) <= 4
+    """Best fit alone needs 4 bins."""
+    lengths = np.array([44, 24, 24, 22, 21, 17, 8, 8, 6, 6])
+    assert len(best_fit(lengths, 60)) == 4
+    assert len(pack(lengths, 60)) == 3
+
+
+def test_swaps_improve_on_best_fit():
+    """Made-up pieces that fill whole bins exactly if they are put together right."""
+    rng = random.Random(1)
+    better = 0
+    for _ in range(100):
+        cuts = [[0, *sorted(rng.sample(range(1, 1000), rng.randint(1, 5))), 1000] for _ in range(rng.randint(3, 30))]
+        lengths = np.array([b - a for c in cuts for a, b in zip(c, c[1:], strict=False)])
+        found, before = len(pack(lengths, 1000)), len(best_fit(lengths, 1000))
+        assert len(cuts) <= found <= before
+        better += found < before
+    assert better > 3
 
 
 def test_packed_documents(spark):

@@ -108,3 +108,13 @@ def test_pieces_match_sentencepiece(spark, extra):
 def test_discounts_stay_below_their_counts():
     assert np.all(discounts([10, 0, 0, 0]) == [0, 0.5, 1, 1.5])
     assert np.all(discounts([100, 40, 20, 10]) < [1e-9, 1, 2, 3])
+
+
+def test_numbers_are_no_language_and_languages_may_be_many(spark, monkeypatch):
+    """Made-up texts in 250 made-up languages, each with letters of its own."""
+    monkeypatch.setattr("loomtext.llm.language_id.MAX_TRAINING_TEXTS", 600)
+    rows = [(i, " ".join(f"{chr(0x4E00 + i % 250)}{chr(0x5E00 + i % 250)}{n}" for n in range(9)), f"l{i % 250}") for i in range(1000)]
+    docs = spark.createDataFrame([*rows, (5000, "½ ²", None), (5001, "٣ 4", "l1")], "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in identify(docs).collect()}
+    assert found[5000].lang_pred == found[5001].lang_pred == "und"
+    assert sum(found[i].lang_pred == lang for i, _, lang in rows) > 850
