@@ -200,13 +200,10 @@ def fit_classifier(
 class TrainingRun:
     """Everything a step-wise run needs: features tables, classes and settings.
 
-    The labelled split is written once; the training batches are written
-    partitioned by batch, each batch as ``ceil(batch rows / ROWS_PER_TASK)``
-    files, so a step reads only its batch with one task per million rows.
+    The labelled split is written once, and so are the training rows with
+    their batches and the test rows.
     """
 
-    ROWS_PER_TASK = 1_000_000
-
     def __init__(self, spark: SparkSession, tables_dir: str, settings: md.TrainSettings | None = None, work: str | None = None):
         self.spark = spark
         self.settings = settings or md.TrainSettings()
@@ -227,15 +224,11 @@ class TrainingRun:
             key_cols=["gid", "label"], pos_col="_pos", total_col="_m",
         )
         batched = sampling.batch_columns(shuffled, "_pos", "_m", self.batch_size).where(F.col("batch_id").isNotNull())
-        slices = max(1, -(-self.batch_size // self.ROWS_PER_TASK))
-        batched = batched.withColumn("_slice", F.pmod(F.xxhash64("gid", "_pos"), F.lit(slices)))
-        batched.repartition(max(1, self.n_batches * slices), "batch_id", "_slice").select(
-            "batch_id", "features", "label_id"
-        ).write.partitionBy("batch_id").parquet(f"{self.work}/train_batches")
+        batched.select("batch_id", "features", "label_id").write.parquet(f"{self.work}/train_batches")
         encoded.where(F.col("split") == "test").select("features", "label_id").write.parquet(f"{self.work}/test_rows")
         self.batches = spark.read.parquet(f"{self.work}/train_batches")
         self.test = spark.read.parquet(f"{self.work}/test_rows")
-        first = self.test.select(F.size("features").alias("d")).limit(1).collect()
+        first = self.batches.select(F.size("features").alias("d")).limit(1).collect()
         self.n_features = first[0]["d"] if first else 0
         self.saved: list[tuple[int, str]] = []
 
