@@ -308,6 +308,8 @@ def checkpoint_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = save_model(spark, state, base, 85.5, 400, vocab)
     save_model(spark, ModelState(labels=head.labels, weight=np.zeros_like(state.weight), bias=np.zeros_like(state.bias)), base, 85.5, 400, vocab)
     loaded = load_model(spark, path, n_features=state.shape[1], labels=head.labels)
+    if loaded.vocab != [r["token"] for r in vocab.orderBy("token_id").collect()]:
+        raise ValueError(f"the vocabulary of {path} differs from the one that was saved")
     suffix = path[len(base):]
     rows = [
         (k, loaded.labels[k], [float(x) for x in loaded.weight[k]], float(loaded.bias[k]), int(loaded.step), suffix)
