@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loomtext.operators import sampling
-from loomtext.operators.ranking import add_quantile_bucket, bucketed_lag
+from loomtext.operators import ranking
+from loomtext.operators.ranking import add_quantile_bucket, bucketed_lag, ordered_rank
 from loomtext.plans.corpus import repeated_copies
 
 
@@ -35,3 +36,40 @@ def test_split_of_a_dominant_label_is_exact(spark):
     split = sampling.stratified_split(big.unionByName(small), seed=1, hex_digits=2)
     got = {(r.label, r.split): r.n for r in split.groupBy("label", "split").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == {("hot", "test"): 1000, ("hot", "train"): 4000, ("cold", "test"): 2, ("cold", "train"): 11}
+
+
+def _hot_id(spark):
+    """Half of all rows share an id, and half of these are equal throughout."""
+    hot = spark.range(0, 4000).selectExpr("5000L AS gid", "'h' AS label", "if(id < 2000, 'same', string(id)) AS text")
+    return hot.unionByName(spark.range(3000, 7000).selectExpr("id AS gid", "if(id % 3 = 0, null, 'c') AS label", "'t' AS text"))
+
+
+def test_a_hot_id_spreads_over_tasks_and_ranks_stay_exact(spark):
+    df = _hot_id(spark)
+    order = [F.col(c).asc_nulls_first() for c in ("gid", "text")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small tables would end up in one task
+    try:
+        placed = ranking._placed(df, order)
+        tasks = [r.n for r in placed.where("gid = 5000").groupBy(ranking.BUCKET).agg(F.count(F.lit(1)).alias("n")).collect()]
+        ranked = ordered_rank(df, [], order, "r", "n").collect()
+        by_label = ordered_rank(df, ["label"], order, "r", "n").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) >= 3 and max(tasks) < 2500
+    assert sorted(r.r for r in ranked) == list(range(1, 8001)) and {r.n for r in ranked} == {8000}
+    ranked.sort(key=lambda r: r.r)
+    assert [(r.gid, r.text) for r in ranked] == sorted((r.gid, r.text) for r in ranked)
+    for label in ("h", "c", None):
+        own = sorted((r.r, r.gid, r.text, r.n) for r in by_label if r.label == label)
+        assert [r[0] for r in own] == list(range(1, len(own) + 1)) and {r[3] for r in own} == {len(own)}
+        assert [r[1:3] for r in own] == sorted(r[1:3] for r in own)
+
+
+def test_a_cap_inside_a_hot_id_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 100)
+    order = [F.col(c).asc_nulls_first() for c in ("gid", "text")]
+    kept = sampling.cap_per_label(_hot_id(spark), 1500, order=order).collect()
+    want = [r for r in _hot_id(spark).collect() if r.label]
+    for label in ("h", "c"):
+        first = sorted((r.gid, r.text) for r in want if r.label == label)[:1500]
+        assert sorted((r.gid, r.text) for r in kept if r.label == label) == first

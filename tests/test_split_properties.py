@@ -37,5 +37,5 @@ def test_training_set_laws(spark, sizes, seed):
 @given(st.integers(min_value=1, max_value=400), st.integers(min_value=0, max_value=500))
 def test_shuffle_positions_are_a_permutation(spark, n, seed):
     df = spark.range(0, n).select(F.col("id").alias("gid"), F.lit("s").alias("split"))
-    got = sorted(r.pos for r in sampling.seeded_shuffle(df, ["split"], seed=seed, key_cols=["gid"], hex_digits=2).collect())
+    got = sorted(r.pos for r in sampling.seeded_shuffle(df, ["split"], seed=seed, key_cols=["gid"]).collect())
     assert got == list(range(1, n + 1))

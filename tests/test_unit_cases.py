@@ -98,14 +98,14 @@ def test_holdout_laws(spark):
         assert out.count() == 80
 
 
-def test_bucketed_rank_equals_plain_window(spark):
+def test_ordered_rank_equals_plain_window(spark):
     from pyspark.sql import Window
 
-    from loomtext.functions.keys import key_bucket, seeded_key
-    from loomtext.operators.ranking import bucketed_rank
+    from loomtext.functions.keys import seeded_key
+    from loomtext.operators.ranking import ordered_rank
 
     df = _counts_frame(spark, {"a": 700, "b": 40}).withColumn("k", seeded_key(3, "t", F.col("gid")))
-    ranked = bucketed_rank(df, ["label"], key_bucket(F.col("k"), 2), [F.col("k"), F.col("gid")], "r")
+    ranked = ordered_rank(df, ["label"], [F.col("k"), F.col("gid")], "r")
     plain = df.withColumn("r", F.row_number().over(Window.partitionBy("label").orderBy("k", "gid")))
     assert sorted(ranked.select("gid", "r").collect()) == sorted(plain.select("gid", "r").collect())
 
@@ -122,7 +122,7 @@ def test_cap_keeps_first_rows_in_order(spark):
 
 def test_assign_batches_drops_remainder(spark):
     df = spark.range(0, 37).select(F.col("id").alias("gid"), F.lit("l").alias("label"))
-    out = sampling.assign_batches(df, ["gid"], 16, n_buckets=4).orderBy("gid").collect()
+    out = sampling.assign_batches(df, ["gid"], 16).orderBy("gid").collect()
     assert len(out) == 32
     assert [(r.batch_id, r.batch_pos) for r in out[:2]] == [(0, 0), (0, 1)]
     assert (out[-1].gid, out[-1].batch_id, out[-1].batch_pos) == (31, 1, 15)
