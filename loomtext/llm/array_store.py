@@ -36,6 +36,21 @@ def open_array(folder: str, name: str, dtype: str) -> np.ndarray:
         return np.frombuffer(file.read(), dtype)
 
 
+_held: dict[tuple[str, str], np.ndarray] = {}
+
+
+def held_array(folder: str, name: str, dtype: str) -> np.ndarray:
+    """As ``open_array``, opened once until :func:`release_arrays`."""
+    if (folder, name) not in _held:
+        _held[folder, name] = open_array(folder, name, dtype)
+    return _held[folder, name]
+
+
+def release_arrays() -> None:
+    """Let go of all held arrays; workers outlive their tasks, and mapped files count as their memory."""
+    _held.clear()
+
+
 def merge_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with their counts added up."""
     order = np.argsort(keys, kind="stable")

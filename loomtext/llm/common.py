@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import ship_package
+from .array_store import release_arrays
 
 
 def ascii_lower(text: Column) -> Column:
@@ -36,6 +37,13 @@ def fold_of(doc_id: str, folds: int) -> Column:
 def map_arrow(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` with this package importable on every executor."""
+    """``mapInArrow`` with this package importable on every executor; saved arrays are released when a task ends."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(work, schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            release_arrays()
+
+    return df.mapInArrow(task, schema)

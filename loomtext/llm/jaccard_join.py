@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, read_table, ship_package
@@ -139,11 +139,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _leader_pairs(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members that are likely to link, one for each.
+    """Pairs of members that are likely to link, a few for each.
 
     Every shingle has ``LEADERS`` leaders, chosen by hash, so the first member
-    of a group meets a bounded number of them; it is paired with the one that
-    shares most of its prefix.  The other members of a group are paired with
+    of a group meets a bounded number of them; it is paired with those that
+    share most of its prefix.  The other members of a group are paired with
     its first one.
     """
     firsts = materialize(members.groupBy("group", "size").agg(F.min("member").alias("member"), F.count(F.lit(1)).alias("n")), "first_members")
@@ -153,7 +153,8 @@ def _leader_pairs(rows: DataFrame, members: DataFrame, percent: int) -> DataFram
     leaders = materialize(leaders.select("shingle", F.explode("leads").alias("lead")).select("shingle", "lead.*"), "leaders")
     met = tagged.alias("a").join(leaders.alias("b"), "shingle").where((F.col("a.member") != F.col("b.member")) & _prefixes_meet(percent))
     shares = met.groupBy(F.col("a.member").alias("a"), F.col("b.member").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-    across = shares.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    nearest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("n"), "b"))
+    across = shares.withColumn("nth", nearest).where(F.col("nth") <= LEADERS).select("a", "b")
     within = members.join(firsts.where("n > 1").select("group", "size", F.col("member").alias("b")), ["group", "size"])
     return across.unionByName(within.where("member != b").select(F.col("member").alias("a"), "b"))
 
@@ -258,10 +259,10 @@ def link_near_copies(
     described = materialize(describe_sets(typed, repeated, percent), "shingle_sets")
 
     same_set = ["size", "left", "right"]
+    firsts = described.where("shared is not null").groupBy(*same_set).agg(F.min("row_no").alias("member"), F.min("id").alias("id"))
+    sets = described.select(F.col("row_no").alias("member"), "shared", "in_prefix")
     members = (
-        described.where("shared is not null")
-        .groupBy(*same_set)
-        .agg(F.min("row_no").alias("member"), F.min("id").alias("id"), F.first("shared").alias("shared"), F.first("in_prefix").alias("in_prefix"))
+        sets.join(materialize(firsts, "first_rows"), "member")
         .withColumn("prefix", F.expr("slice(shared, 1, in_prefix)"))
         .withColumn("group", F.xxhash64("prefix"))
         .withColumn("once", F.col("size") - F.size("shared"))

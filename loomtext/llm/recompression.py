@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_path, read_table, ship_package
-from .array_store import joined, open_array, runs_of, save_array, slice_of
+from .array_store import held_array, joined, runs_of, save_array, slice_of
 from .common import map_arrow
 from .repeated_keys import RepeatedKeys, count_repeated
 from .text_hash import mix, text_blocks, window_hashes, word_hashes
@@ -179,17 +179,6 @@ def find_shared_windows(typed: DataFrame, shared: RepeatedKeys) -> str:
     return folder
 
 
-_found: dict[tuple[str, int], tuple[np.ndarray, ...]] = {}
-
-
-def _saved(folder: str, s: int) -> tuple[np.ndarray, ...]:
-    if (folder, s) not in _found:
-        for key in [k for k in _found if k[0] != folder]:
-            del _found[key]
-        _found[folder, s] = tuple(open_array(folder, f"{name}-{s}", kind) for name, kind in COLUMNS)
-    return _found[folder, s]
-
-
 def repeated_words(words: np.ndarray, offsets: np.ndarray, ids: np.ndarray, shared: RepeatedKeys, folder: str) -> np.ndarray:
     """Which words of a block of texts lie in a window that also stands under a smaller id."""
     starts = candidates(words, offsets, shared)
@@ -199,7 +188,7 @@ def repeated_words(words: np.ndarray, offsets: np.ndarray, ids: np.ndarray, shar
     own = ids[np.searchsorted(offsets, starts, "right") - 1]
     gone = np.zeros(len(starts), bool)
     for s, a, b in runs_of(slice_of(key, shared.slices)):
-        keys, checks, first = _saved(folder, s)
+        keys, checks, first = (held_array(folder, f"{name}-{s}", kind) for name, kind in COLUMNS)
         at = np.searchsorted(keys, key[a:b])
         open_ = np.arange(b - a)
         while len(open_):  # windows with one key and different checks are neighbours

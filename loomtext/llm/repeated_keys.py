@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ..session import new_work_path
-from .array_store import joined, merge_counts, open_array, runs_of, save_array, slice_of
+from .array_store import held_array, joined, merge_counts, runs_of, save_array, slice_of
 from .common import map_arrow
 
 KEYS_PER_FLUSH = 4_000_000
@@ -35,28 +35,17 @@ class RepeatedKeys:
         numbers, counts = np.full(len(hashes), -1, np.int64), np.ones(len(hashes), np.int64)
         short = _short(hashes, self.slices)
         for s, a, b in runs_of(slice_of(hashes, self.slices)):
-            keys = _array(self.folder, f"key-{s}")
+            keys = held_array(self.folder, f"key-{s}", "<u4")
             if len(keys):
                 at = np.minimum(np.searchsorted(keys, short[a:b]), len(keys) - 1)
                 hit = keys[at] == short[a:b]
                 numbers[a:b] = np.where(hit, at + self.first_number[s], -1)
-                counts[a:b] = np.where(hit, _array(self.folder, f"count-{s}")[at], 1)
+                counts[a:b] = np.where(hit, held_array(self.folder, f"count-{s}", "<u4")[at], 1)
         back = np.empty(len(order), np.int64)
         back[order] = np.arange(len(order))
         return numbers[back], counts[back]
 
 
-_open: dict[tuple[str, str], np.ndarray] = {}
-
-
-def _array(folder: str, name: str) -> np.ndarray:
-    if (folder, name) not in _open:
-        for key in [k for k in _open if k[0] != folder]:
-            del _open[key]
-        _open[folder, name] = open_array(folder, name, "<u4")
-    return _open[folder, name]
-
-
 def _short(hashes: np.ndarray, slices: int) -> np.ndarray:
     """32 bits below those that choose the slice, in the order of the hashes."""
     return (hashes << np.uint64(slices.bit_length() - 1) >> np.uint64(32)).astype("<u4")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_path, read_table, ship_package
-from .array_store import joined, open_array, runs_of, save_array, slice_of
+from .array_store import held_array, joined, runs_of, save_array, slice_of
 from .common import map_arrow
 from .repeated_keys import RepeatedKeys, count_repeated
 from .text_hash import RangeHash, text_blocks
@@ -239,16 +239,7 @@ def find_repeats(typed: DataFrame, anchors: RepeatedKeys) -> str:
     return folder
 
 
-_found: dict[tuple[str, int], tuple[np.ndarray, ...]] = {}
-
-
-def _saved(folder: str, s: int) -> tuple[np.ndarray, ...]:
-    if (folder, s) not in _found:
-        for key in [k for k in _found if k[0] != folder]:
-            del _found[key]
-        kinds = (("content", "<u8"), ("id", "<i8"), ("begin", "<i8"), ("bits", "<u8"))
-        _found[folder, s] = tuple(open_array(folder, f"{name}-{s}", kind) for name, kind in kinds)
-    return _found[folder, s]
+FOUND = (("content", "<u8"), ("id", "<i8"), ("begin", "<i8"), ("bits", "<u8"))
 
 
 def repeated_bytes(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, anchors: RepeatedKeys, folder: str) -> np.ndarray:
@@ -259,7 +250,7 @@ def repeated_bytes(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, ancho
     chosen = chosen[np.argsort(anchor[chosen], kind="stable")]
     for s, a, b in runs_of(slice_of(anchor[chosen], anchors.slices)):
         rows = chosen[a:b]
-        contents, first_ids, first_begins, bits = _saved(folder, s)
+        contents, first_ids, first_begins, bits = (held_array(folder, f"{name}-{s}", kind) for name, kind in FOUND)
         at = np.searchsorted(contents, content[rows])
         own = (first_ids[at] == ids[text[rows]]) & (first_begins[at] == begin[rows] - offsets[text[rows]])
         size = count[rows]
