@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -34,13 +35,34 @@ def fold_of(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds, F.lit(0))
 
 
+_kept: dict[object, object] = {}
+_kept_for = ""
+
+
+def kept_in_worker(key: object, make: Callable[[], object]) -> object:
+    """What ``make`` returned to an earlier task of the same job on this worker, or returns now."""
+    if key not in _kept:
+        _kept[key] = make()
+    return _kept[key]
+
+
+def _start_task(job: str) -> None:
+    """Let go of what other jobs left; workers outlive them."""
+    global _kept_for
+    if job != _kept_for:
+        _kept.clear()
+        _kept_for = job
+
+
 def map_arrow(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` with this package importable on every executor; saved arrays are released when a task ends."""
     ship_package(df.sparkSession)
+    job = uuid.uuid4().hex
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _start_task(job)
         try:
             yield from work(batches)
         finally:

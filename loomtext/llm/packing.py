@@ -26,27 +26,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import materialize, read_table
-from .common import map_arrow
+from .common import kept_in_worker, map_arrow
 from .unit_cache import UnitCache
 
 PIECES_PER_GROUP = 20_000
 END_ID = 1
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-_caches: dict[int, UnitCache] = {}
-
-
 def _cache_of(tokenizer_json: str) -> UnitCache:
-    key = zlib.crc32(tokenizer_json.encode())
-    if key not in _caches:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
 
-        def encode(words: list[str]) -> list[bytes]:
-            return [np.asarray(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(words: list[str]) -> list[bytes]:
+        return [np.asarray(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-        _caches.clear()
-        _caches[key] = UnitCache(encode)
-    return _caches[key]
+    return UnitCache(encode)
 
 
 def tokenize_pieces(
@@ -62,7 +55,7 @@ def tokenize_pieces(
         shipped = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary of fixed size
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _cache_of(shipped.value)
+        cache = kept_in_worker("words", lambda: _cache_of(shipped.value))
         end = np.asarray([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
