@@ -35,13 +35,8 @@ def _windows(plan: str) -> list[tuple[str, str]]:
     return found
 
 
-def test_rank_windows_are_partitioned_by_bucket(spark, tables):
-    for df in (
-        splits.stratified_split(spark, tables),
-        splits.seeded_shuffle(spark, tables),
-        splits.cap_per_label(spark, tables),
-        splits.assign_batches(spark, tables),
-    ):
+def test_split_windows_are_partitioned_by_bucket(spark, tables):
+    for df in (splits.stratified_split(spark, tables), splits.cap_per_label(spark, tables)):
         windows = _windows(plan_of(df))
         assert windows
         for inputs, partition in windows:
@@ -50,6 +45,13 @@ def test_rank_windows_are_partitioned_by_bucket(spark, tables):
             assert "_bucket" in partition, (inputs, partition)
 
 
+def test_shuffles_and_batches_rank_without_windows_over_rows(spark, tables):
+    for df in (splits.seeded_shuffle(spark, tables), splits.assign_batches(spark, tables)):
+        plan = plan_of(df)
+        assert not _windows(plan)
+        assert "Sort" not in plan.replace("SortMergeJoin", "")
+
+
 def test_counts_are_partially_aggregated(spark, tables):
     plan = plan_of(corpus.label_counts(spark, tables))
     assert "partial_count" in plan
