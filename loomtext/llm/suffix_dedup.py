@@ -32,7 +32,7 @@ from ..session import new_work_path, read_table, ship_package
 from .array_store import held_array, joined, runs_of, save_array, slice_of
 from .common import map_arrow
 from .repeated_keys import RepeatedKeys, count_repeated
-from .text_hash import RangeHash, text_blocks
+from .text_hash import RangeHash, mix, text_blocks
 
 LENGTH = 100
 ANCHOR = 40  # at most 64 strings share an anchor, one bit each
@@ -72,7 +72,8 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     last[:-1] &= first[1:] | ~inside[1:]
     count = np.flatnonzero(last) + 1 - begin
     text = np.searchsorted(offsets, begin, "right") - 1
-    return grams[anchor[begin]], begin, count, ranges.of(begin, begin + count + LENGTH - 1), text
+    # Smallest hashes crowd at the low end; scrambled again, they spread evenly over slices.
+    return mix(grams[anchor[begin]]), begin, count, ranges.of(begin, begin + count + LENGTH - 1), text
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
