@@ -39,6 +39,24 @@ def test_csv_round_trip(spark, scratch):
     assert sorted(back.collect(), key=lambda r: r.gid) == sorted(df.collect(), key=lambda r: r.gid)
 
 
+def test_many_tasks_read_one_file_with_line_breaks(spark, scratch):
+    # made up for the test: line breaks, quotes and empty lines around the places where the file is cut
+    texts = ['plain', 'two\nlines', '"', 'a "b"\n\n"c",\r\nd', "", None, "x\n" * 40, " ends in \r"]
+    rows = [(i, "l,1" if i % 3 else None, texts[i * i % 8 if i % 5 else i % 8]) for i in range(3000)]
+    rows[1500] = (1500, "long", 'line "q"\n' * 3000)  # longer than several parts
+    df = spark.createDataFrame(rows, "gid long, label string, text string").coalesce(1)
+    path = os.path.join(scratch, "corpus")
+    write_table_csv(df, path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
+        back = read_labeled_csv(spark, path, split_from_bytes=5000).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(map(tuple, back), key=lambda r: r[0]) == rows
+
+
 def test_vocab_file_round_trip(spark, scratch):
     vocab = spark.createDataFrame([(i, t) for i, t in enumerate(["[PAD]", "[UNK]", "a", "中", "##x"])], "token_id int, token string")
     path = os.path.join(scratch, "vocab")
