@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
 import uuid
 from collections.abc import Callable, Iterator
@@ -46,12 +47,21 @@ def kept_in_worker(key: object, make: Callable[[], object]) -> object:
     return _kept[key]
 
 
+def _return_free_memory() -> None:
+    """Hand freed memory back to the system; otherwise a waiting worker goes on holding it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def _start_task(job: str) -> None:
     """Let go of what other jobs left; workers outlive them."""
     global _kept_for
     if job != _kept_for:
         _kept.clear()
         _kept_for = job
+        _return_free_memory()
 
 
 def map_arrow(
@@ -67,5 +77,6 @@ def map_arrow(
             yield from work(batches)
         finally:
             release_arrays()
+            _return_free_memory()
 
     return df.mapInArrow(task, schema)
