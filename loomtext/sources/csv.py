@@ -111,7 +111,7 @@ def _read_in_parts(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     options = {k: v for k, v in _READ_OPTIONS.items() if k not in ("header", "encoding")}
     text = F.regexp_replace("record", "\\r\\z", "")  # files with \r\n line ends
-    return whole.where(text != "").select(F.from_csv(text, schema.simpleString()[7:-1].replace(":", " "), options).alias("row")).select("row.*")
+    return whole.where(text != "").select(F.from_csv(text, schema.toDDL(), options).alias("row")).select("row.*")
 
 
 WHOLE, OPENING, FOLLOWING = 0, 1, 2  # what part of a record a piece is
