@@ -62,7 +62,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "prepare":
         _finish(spark, review.prepare_training_corpus(spark, args.workbooks_dir), args.out, "corpus")
     elif args.command == "split":
-        _finish(spark, splits.build_training_set(spark, args.corpus_csv), args.out, "training_set")
+        report = new_work_path(spark, "corpus_report")
+        table = splits.build_training_set(spark, args.corpus_csv, report_path=report)
+        for row in spark.read.parquet(f"{report}/shape").collect():
+            print(f"{row.stage} the label filter: {row.n_rows} rows, {row.n_columns} columns, {row.n_labels} labels")
+        print(f"counts per label in {report}/labels")
+        _finish(spark, table, args.out, "training_set")
     elif args.command == "train":
         _finish(spark, model.train_classifier(spark, args.tables_dir), args.out, "history")
     elif args.command == "test":

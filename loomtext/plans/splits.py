@@ -217,24 +217,25 @@ def training_set(
     )
 
 
-def report_corpus(corpus: DataFrame, min_count: int) -> None:
-    """Log shape and label counts before and after the rare-label filter.
+def report_corpus(corpus: DataFrame, min_count: int, report_path: str) -> None:
+    """Write what the rare-label filter does to a corpus, as two tables below ``report_path``.
 
-    Everything comes from one per-label count (null labels as their own
-    group), which is small enough to read on the driver.
+    ``labels``: label, n, outcome (kept, removed, or set_aside for null labels).
+    ``shape``: stage (before, after), n_rows, n_columns, n_labels; null-label rows count in both.
     """
-    counts = {
-        r["label"]: r["n"]
-        for r in corpus.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    n_null = counts.pop(None, 0)
-    kept = {k: n for k, n in counts.items() if n >= min_count}
-    n_cols = len(corpus.columns)
-    log.info("before: %d rows, %d columns, %d labels", sum(counts.values()) + n_null, n_cols, len(counts))
-    log.info("after: %d rows, %d columns, %d labels", sum(kept.values()) + n_null, n_cols, len(kept))
-    for label in sorted(set(counts) - set(kept)):
-        log.info("removed label %r with %d rows", label, counts[label])
-    log.info("rows set aside with a null label: %d", n_null)
+    removed = F.col("n") < min_count
+    outcome = F.when(F.col("label").isNull(), "set_aside").when(removed, "removed").otherwise("kept")
+    counts = corpus.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    counts.withColumn("outcome", outcome).write.parquet(f"{report_path}/labels")
+    labels = corpus.sparkSession.read.parquet(f"{report_path}/labels")
+
+    def shape(stage: str, rows: DataFrame) -> DataFrame:
+        n_rows = F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows")
+        return rows.agg(F.lit(stage).alias("stage"), n_rows, F.lit(len(corpus.columns)).alias("n_columns"), F.count("label").alias("n_labels"))
+
+    both = shape("before", labels).unionByName(shape("after", labels.where(F.col("outcome") != "removed")))
+    both.write.parquet(f"{report_path}/shape")
+    log.info("corpus report: %s", report_path)
 
 
 def build_training_set(
@@ -243,19 +244,21 @@ def build_training_set(
     out_path: str | None = None,
     min_count: int = 0,
     cap: int | None = None,
+    report_path: str | None = None,
 ) -> DataFrame:
     """Read the corpus CSV, report it, and write the split and batch table.
 
     The CSV is parsed once into a Parquet table below the shared folder;
     the report and the split read that table, so later passes scan only the
-    columns they need.  Rows with a null label are set aside (counted in the
-    log).  The result is written as Parquet (below the shared folder, or at
+    columns they need.  Rows with a null label are set aside.  The
+    tables of :func:`report_corpus` go to ``report_path``, by default a new
+    folder below the shared one.  The result is written as Parquet (below the shared folder, or at
     ``out_path``) and read back, so later stages start from a table.
     """
     work = new_work_path(spark, "training_set")
     read_labeled_csv(spark, corpus_csv).write.parquet(f"{work}/corpus")
     corpus = spark.read.parquet(f"{work}/corpus")
-    report_corpus(corpus, min_count)
+    report_corpus(corpus, min_count, report_path or f"{work}/report")
     table = training_set(corpus, min_count=min_count, cap=cap)
     path = out_path or f"{work}/table"
     table.write.mode("errorifexists").parquet(path)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from loomtext.plans.splits import build_training_set
 from loomtext.sources.csv import read_labeled_csv, write_table_csv
 from loomtext.sources.text_files import read_vocab, write_lines
 from loomtext.sources.workbook import (
@@ -147,3 +148,15 @@ def test_file_uris_become_plain_paths():
     assert local_path("/a/b") == "/a/b"
     with pytest.raises(ValueError):
         local_path("hdfs://cluster/a")
+
+
+def test_training_set_comes_with_a_report(spark, scratch):
+    rows = [(i, label, "text") for i, label in enumerate(["a", "a", "a", "b", None, "a ", "a "])]
+    path, report = os.path.join(scratch, "corpus"), os.path.join(scratch, "report")
+    write_table_csv(spark.createDataFrame(rows, "gid long, label string, text string"), path)
+    table = build_training_set(spark, path, min_count=2, report_path=report)
+    assert table.count() == 5
+    labels = {tuple(r) for r in spark.read.parquet(f"{report}/labels").collect()}
+    assert labels == {("a", 3, "kept"), ("a ", 2, "kept"), ("b", 1, "removed"), (None, 1, "set_aside")}
+    shape = {tuple(r) for r in spark.read.parquet(f"{report}/shape").collect()}
+    assert shape == {("before", 7, 3, 3), ("after", 6, 3, 2)}
