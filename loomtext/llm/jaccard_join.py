@@ -109,12 +109,19 @@ def describe_sets(docs: DataFrame, repeated: RepeatedKeys, percent: int) -> Data
     return map_arrow(docs.select(F.monotonically_increasing_id(), "id", "text"), work, schema)
 
 
-def _prefix_rows(members: DataFrame) -> DataFrame:
-    """One row per group and shingle of its prefix: shingle, place in the whole order, group, size."""
-    groups = members.groupBy("group", "size").agg(F.first("prefix").alias("prefix"), F.first("once").alias("once"))
-    return groups.select("group", "size", "once", F.posexplode("prefix").alias("nth", "shingle")).select(
+def _prefix_rows(sets: DataFrame) -> DataFrame:
+    """One row per group and shingle of its prefix: shingle, place in the whole order, group, size.
+
+    Shingles in the prefix of one group only link nothing and are left out;
+    exact copies, which are in one group, leave many of them.
+    """
+    groups = sets.groupBy("group", "size").agg(F.first("prefix").alias("prefix"), F.first("once").alias("once"))
+    rows = groups.select("group", "size", "once", F.posexplode("prefix").alias("nth", "shingle")).select(
         "shingle", (F.col("once") + F.col("nth")).alias("place"), "group", "size"
     )
+    rows = materialize(rows, "prefixes")
+    several = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    return materialize(rows.join(several, "shingle"), "shared_prefixes")
 
 
 def _prefixes_meet(percent: int) -> Column:
@@ -126,16 +133,15 @@ def _prefixes_meet(percent: int) -> Column:
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of members (a, b) whose whole sets overlap enough.
 
-    Pairs are written first, so that the planner knows their size and moves
-    them to the sets while they are few, and not the sets to them.
+    Pairs are written first, so that the planner knows their size.  Both joins
+    read the sets by member under the same names, so one shuffle of the sets
+    serves both.
     """
     pairs = materialize(pairs, "likely_pairs")
-    a, b = (sets.select(*[F.col(c).alias(f"{side}_{c}") for c in sets.columns]) for side in "ab")
-    asked = materialize(pairs.select("b").distinct(), "asked_members")
-    partners = materialize(b.join(asked, F.col("b") == F.col("b_member")).drop("b"), "asked_sets")
-    both = pairs.join(a, F.col("a") == F.col("a_member")).join(partners, F.col("b") == F.col("b_member"))
-    common = F.size(F.array_intersect("a_shared", "b_shared"))
-    return both.where(common * (100 + percent) >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b")
+    asking = pairs.join(sets, F.col("a") == F.col("member")).select("a", "b", F.col("size").alias("a_size"), F.col("shared").alias("a_shared"))
+    both = asking.join(sets, F.col("b") == F.col("member"))
+    common = F.size(F.array_intersect("a_shared", "shared"))
+    return both.where(common * (100 + percent) >= percent * (F.col("a_size") + F.col("size"))).select("a", "b")
 
 
 def _leader_pairs(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -149,7 +155,7 @@ def _leader_pairs(rows: DataFrame, members: DataFrame, percent: int) -> DataFram
     firsts = materialize(members.groupBy("group", "size").agg(F.min("member").alias("member"), F.count(F.lit(1)).alias("n")), "first_members")
     tagged = materialize(rows.join(firsts.drop("n"), ["group", "size"]), "tagged_prefixes")
     chosen = [F.min(F.struct(F.xxhash64("member", F.lit(i)), "member", "place", "size")) for i in range(LEADERS)]
-    leaders = tagged.groupBy("shingle").agg(F.array_distinct(F.array(*chosen)).alias("leads"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    leaders = tagged.groupBy("shingle").agg(F.array_distinct(F.array(*chosen)).alias("leads"))
     leaders = materialize(leaders.select("shingle", F.explode("leads").alias("lead")).select("shingle", "lead.*"), "leaders")
     met = tagged.alias("a").join(leaders.alias("b"), "shingle").where((F.col("a.member") != F.col("b.member")) & _prefixes_meet(percent))
     shares = met.groupBy(F.col("a.member").alias("a"), F.col("b.member").alias("b")).agg(F.count(F.lit(1)).alias("n"))
@@ -260,18 +266,17 @@ def link_near_copies(
 
     same_set = ["size", "left", "right"]
     firsts = described.where("shared is not null").groupBy(*same_set).agg(F.min("row_no").alias("member"), F.min("id").alias("id"))
-    sets = described.select(F.col("row_no").alias("member"), "shared", "in_prefix")
-    members = (
-        sets.join(materialize(firsts, "first_rows"), "member")
+    sets = (
+        described.where("shared is not null")
+        .withColumnRenamed("row_no", "member")
         .withColumn("prefix", F.expr("slice(shared, 1, in_prefix)"))
         .withColumn("group", F.xxhash64("prefix"))
         .withColumn("once", F.col("size") - F.size("shared"))
     )
-    members = materialize(members, "distinct_sets")
-    rows = materialize(_prefix_rows(members), "prefixes")
-
-    sets = members.select("member", "size", "shared")
-    members = members.drop("shared", "prefix")
+    rows = _prefix_rows(sets)
+    # Of equal sets only the first row is a member; the sets themselves stay where they are until pairs ask for them.
+    members = materialize(sets.select("member", "group").join(materialize(firsts, "first_rows"), "member"), "members")
+    sets = sets.select("member", "size", "shared")
     links = materialize(_verified(_leader_pairs(rows, members, percent), sets, percent), "links")
     likely = _labelled(members, links)
     links = links.unionByName(materialize(_remaining_links(rows, likely, sets, percent), "links"))
