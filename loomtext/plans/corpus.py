@@ -80,12 +80,24 @@ FROM c
 """
 
 
-def drop_rare_labels(spark: SparkSession, tables_dir: str, min_count: int = 0) -> DataFrame:
-    """Corpus rows whose label has at least ``min_count`` rows; removed labels are logged."""
+def _write_report(report: DataFrame, name: str, path: str | None) -> None:
+    path = path or new_work_path(report.sparkSession, name)
+    report.write.parquet(path)
+    log.info("%s: %s", name.replace("_", " "), path)
+
+
+def drop_rare_labels(
+    spark: SparkSession, tables_dir: str, min_count: int = 0, report_path: str | None = None
+) -> DataFrame:
+    """Corpus rows whose label has at least ``min_count`` rows.
+
+    The removed labels are written to ``report_path`` (by default a new folder
+    below the shared one) as a table: label, n.
+    """
     kept, removed = lab.drop_rare_labels(_corpus(spark, tables_dir), "label", min_count)
-    if min_count > 1:
-        for row in removed.orderBy("label").collect():
-            log.info("removed label %r with %d rows", row["label"], row["n"])
+    if min_count <= 1:
+        removed = removed.limit(0)  # known without counting
+    _write_report(removed, "removed_labels", report_path)
     return kept
 
 
@@ -108,12 +120,16 @@ SELECT gid, label, text FROM headlines WHERE label IN ('法治', '数码', 'vlog
 """
 
 
-def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corpus rows with their label id; null-label rows are counted and set aside."""
+def encode_labels(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Corpus rows with their label id; null-label rows are set aside.
+
+    Their number is written to ``report_path`` (by default a new folder below
+    the shared one) as a table of one row: rows_without_label.
+    """
     corpus = _corpus(spark, tables_dir)
     labelled, null_rows = lab.split_null_labels(corpus)
     index = lab.label_index(labelled.select("label"))
-    log.info("rows set aside with a null label: %d", null_rows.count())
+    _write_report(null_rows.agg(F.count(F.lit(1)).alias("rows_without_label")), "rows_set_aside", report_path)
     return lab.encode_labels(labelled, index).select("gid", "label", "label_id", "text")
 
 

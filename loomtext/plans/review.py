@@ -61,16 +61,17 @@ def prepare_training_corpus(spark: SparkSession, workbooks_dir: str, out_dir: st
 
     Writes the corrected sheet (all columns plus the final label) and the
     corpus (gid, label, text) as headed, quoted UTF-8 CSV below ``out_dir``
-    (by default a new folder below the shared folder), logs rows per
-    assigned class, and returns the corpus read back from its CSV.
+    (by default a new folder below the shared folder), and rows per assigned
+    class as the Parquet table ``assigned_classes`` (assigned, n) beside them.
+    Returns the corpus read back from its CSV.  Every workbook is parsed once.
     """
-    review = read_review_workbooks(spark, workbooks_dir, REVIEW_SHEET)
+    review = materialize(read_review_workbooks(spark, workbooks_dir, REVIEW_SHEET), "review_rows")
     corrected = rv.correct_labels(review)
     out = out_dir or new_work_path(spark, "training_corpus")
     write_table_csv(corrected, f"{out}/corrected_sheet")
     write_table_csv(rv.select_training_columns(corrected), f"{out}/corpus")
-    for row in review.groupBy("assigned").count().orderBy("assigned").collect():
-        log.info("assigned class %r: %d rows", row["assigned"], row["count"])
+    review.groupBy("assigned").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{out}/assigned_classes")
+    log.info("training corpus and rows per assigned class: %s", out)
     return read_labeled_csv(spark, f"{out}/corpus")
 
 
