@@ -30,7 +30,7 @@ from ..operators import model as md
 from ..operators import sampling
 from ..operators import text as tx
 from ..operators.scoring import Head, load_head
-from ..session import new_work_path, read_table, small_table, spread_for_python
+from ..session import materialize, new_work_path, read_table, small_table, spread_for_python
 from ..sources.checkpoint import ModelState, load_model, save_model
 from . import text as text_jobs
 
@@ -53,11 +53,14 @@ HISTORY_SCHEMA = StructType(
 
 
 def labelled_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """gid, label, vector (array<double>) and split for every trainable vector row."""
+    """gid, label, vector (array<double>) and split for every trainable vector row.
+
+    The split reads its rows several times, so the join with the corpus is written once.
+    """
     vectors = read_table(spark, tables_dir, "text_vectors").select("gid", "vector")
     corpus = read_table(spark, tables_dir, "headlines").select("gid", "label")
     rows = md.labelled_vectors(vectors, corpus)
-    rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
+    rows = materialize(rows.withColumn("vector", F.col("vector").cast("array<double>")), "labelled_vectors")
     return sampling.stratified_split(rows, test_size=TEST_SIZE, seed=SEED)
 
 
