@@ -15,12 +15,14 @@ poorest are empty.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,14 +34,90 @@ from .unit_cache import UnitCache
 PIECES_PER_GROUP = 20_000
 END_ID = 1
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Texts are cut into words by blocks of about so many bytes.
+BLOCK_BYTES = 2 << 20
+#: A worker remembers the ids of about twice as many words.
+MAX_WORDS = 150_000
+WORDS_PER_TEXT = 300
+TEXTS_PER_CALL = 10
+#: Letters that Unicode normalisation leaves alone when no other characters are near, and whose small letters it does too.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿά-ώа-џぁ-ゖァ-ヺ一-龥가-힣"
+#: A letter or digit, and the ASCII marks after it up to the end of the word; ">" may end a special token.
+LAST_MARKS = f"([0-9{LETTERS}])([!-/:-=?@\\[-`{{-~]+)$"
+
+
+class WordEncoder:
+    """Little-endian unsigned 32-bit ids of words.
+
+    Words of plain letters need no normalising but lower-casing, and their last
+    token says that a word ends.  So many of them are encoded as one text, which
+    takes less than half the time, and the ids are cut after those tokens.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._letters_only = Tokenizer(tokenizer.model)
+        self._letters_only.pre_tokenizer = tokenizer.pre_tokenizer
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocab = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
+        self._is_plain = re.compile(f"[{LETTERS}]+").fullmatch
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        plain = [word for word in words if self._is_plain(word)]
+        groups = [plain[at : at + WORDS_PER_TEXT] for at in range(0, len(plain), WORDS_PER_TEXT)]
+        known: dict[str, bytes] = {}
+        for group, ids in zip(groups, _encode(self._letters_only, [" ".join(group).lower() for group in groups]), strict=True):
+            ends = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                raw = ids.tobytes()
+                known.update(zip(group, (raw[start:end] for start, end in zip([0, *ends], ends, strict=False)), strict=True))
+        rest = [word for word in words if word not in known]
+        known.update(zip(rest, (ids.tobytes() for ids in _encode(self._tokenizer, rest)), strict=True))
+        return [known[word] for word in words]
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
+    """The ids of every text, few texts at a time: the tokenizer's own results take far more memory than the ids."""
+    for at in range(0, len(texts), TEXTS_PER_CALL):
+        for found in tokenizer.encode_batch_fast(texts[at : at + TEXTS_PER_CALL], add_special_tokens=False):
+            yield np.asarray(found.ids, "<u4")
+
 
 def _cache_of(tokenizer_json: str) -> UnitCache:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread would keep memory of its own
+    return UnitCache(WordEncoder(Tokenizer.from_str(tokenizer_json)), MAX_WORDS)
 
-    def encode(words: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return UnitCache(encode)
+def text_ids(texts: pa.Array, cache: UnitCache) -> Iterator[bytes]:
+    """The ids of every text.
+
+    Each distinct word of the block is looked up once.  Marks at its end are
+    looked up by themselves and ASCII capitals as small letters, so that one
+    entry serves a word wherever it stands in a sentence.
+    """
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    coded = words.flatten().dictionary_encode()
+    spellings = coded.dictionary
+    spellings = pc.if_else(pc.string_is_ascii(spellings), pc.ascii_lower(spellings), spellings)
+    parts = pc.ascii_split_whitespace(pc.replace_substring_regex(spellings, LAST_MARKS, r"\1 \2"))
+    units = parts.flatten().dictionary_encode()
+    unit_ids = np.array([*cache.of(units.dictionary.to_numpy(zero_copy_only=False).tolist()), None], object)[:-1]
+    part_ids = unit_ids[units.indices.to_numpy()]
+    word_ids = np.add.reduceat(part_ids, parts.offsets.to_numpy()[:-1]) if len(parts) else part_ids
+    found = word_ids[coded.indices.to_numpy()]
+    ends = np.cumsum(pc.list_value_length(words).to_numpy()).tolist()
+    for start, end in zip([0, *ends], ends, strict=False):
+        yield b"".join(found[start:end].tolist())
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose texts have about BLOCK_BYTES; a longer text is a slice of its own or ends one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // BLOCK_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)
 
 
 def tokenize_pieces(
@@ -48,8 +126,9 @@ def tokenize_pieces(
     """Cut every document's ids, end id included, into pieces of at most ``capacity``.
 
     Columns: doc_id, piece, start, length, ids_crc32.  The tokenizer must drop
-    white space, as ones with word ends do; then a space or a line end is a
-    safe place to cut the text into words.  Texts are encoded whole.
+    white space, ignore case, and part letters and digits from marks after
+    them, as ones with word ends do; then a text has the ids of its words, one
+    after another.  Texts are encoded whole.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shipped = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary of fixed size
@@ -58,11 +137,9 @@ def tokenize_pieces(
         cache = kept_in_worker("words", lambda: _cache_of(shipped.value))
         end = np.asarray([END_ID], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [(t or "").replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
+            for part in _blocks(batch):
                 rows = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), cache.ids(texts), strict=True):
+                for doc_id, ids in zip(part.column(0).to_pylist(), text_ids(part.column(1), cache), strict=True):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         cut = ids[start : start + 4 * capacity]

@@ -44,3 +44,20 @@ class UnitCache:
         if len(young) > self._max_units:
             self._old, self._young = young, {}
         return found
+
+    def of(self, words: list[str]) -> list[bytes]:
+        """The ids of every word; no word may come twice."""
+        young, old = self._young, self._old
+        found = list(map(young.get, words))
+        missing = []
+        for at in [at for at, known in enumerate(found) if known is None]:
+            known = found[at] = old.get(words[at])
+            if known is None:
+                missing.append(at)
+            else:
+                young[words[at]] = known
+        for at, new in zip(missing, self._encode([words[at] for at in missing]), strict=True):
+            found[at] = young[words[at]] = new
+        if len(young) > self._max_units:
+            self._old, self._young = young, {}
+        return found

@@ -8,14 +8,16 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loomtext.llm.hash_ring import assign_shards, bounded_loads
-from loomtext.llm.packing import best_fit, pack, pack_documents
+from loomtext.llm.packing import WordEncoder, best_fit, pack, pack_documents, text_ids
 from loomtext.llm.prefix_forest import PrefixForest, nearest
+from loomtext.llm.unit_cache import UnitCache
 
 from .cases import odd_rows, table
 
@@ -103,6 +105,26 @@ def test_packed_documents(spark):
     assert pack_documents(table(spark, rows).where("false"), path).count() == 0
 
 
+def test_ids_of_words_are_those_of_texts():
+    """Made-up texts of characters that normalising, lower-casing or splitting treats in a special way."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    some = "a|B|É|e\u0301|H\u0331|q\u0308|İ|ß|Σ|ς|'s|'LL|'|,|.|!!|…|»|_|9|½|\x01|\x1c|\x85|\xa0| | |\t|\n|\x0b|漢|か|\u3099|가|\u11a8|я|Ώ|<|>|=|\u0338|<¦endoftext¦>"
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(some.split("|"), k=rng.randint(0, 12))).replace("¦", "|") for _ in range(5000)]
+    want = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert list(text_ids(pa.array([None, *texts]), UnitCache(WordEncoder(tokenizer), 500))) == [b"", *want]
+
+
+def test_a_word_is_encoded_once_wherever_it_stands():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder, asked = WordEncoder(tokenizer), []
+    cache = UnitCache(lambda words: asked.extend(words) or encoder(words))
+    for text in ("River, river.", "a RIVER!", "(the river) River?"):
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert list(text_ids(pa.array([text]), cache)) == [ids]
+    assert [word for word in asked if "river" in word.lower()] == ["river"]
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.standard_normal(8).tolist(), "x") for i in range(200)]
