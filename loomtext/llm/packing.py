@@ -112,11 +112,11 @@ def text_ids(texts: pa.Array, cache: UnitCache) -> Iterator[bytes]:
         yield b"".join(found[start:end].tolist())
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices whose texts have about BLOCK_BYTES; a longer text is a slice of its own or ends one."""
+def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose texts, besides the first, have less than BLOCK_BYTES together."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // BLOCK_BYTES, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+    for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=False):
         yield batch.slice(start, end - start)
 
 
@@ -137,7 +137,7 @@ def tokenize_pieces(
         cache = kept_in_worker("words", lambda: _cache_of(shipped.value))
         end = np.asarray([END_ID], "<u4").tobytes()
         for batch in batches:
-            for part in _blocks(batch):
+            for part in blocks(batch):
                 rows = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), text_ids(part.column(1), cache), strict=True):
                     ids += end

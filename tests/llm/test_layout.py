@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loomtext.llm.hash_ring import assign_shards, bounded_loads
-from loomtext.llm.packing import WordEncoder, best_fit, pack, pack_documents, text_ids
+from loomtext.llm.packing import BLOCK_BYTES, TEXTS_PER_CALL, WordEncoder, best_fit, blocks, pack, pack_documents, text_ids
 from loomtext.llm.prefix_forest import PrefixForest, nearest
 from loomtext.llm.unit_cache import UnitCache
 
@@ -125,6 +125,31 @@ def test_a_word_is_encoded_once_wherever_it_stands():
     assert [word for word in asked if "river" in word.lower()] == ["river"]
 
 
+def test_long_texts_are_encoded_few_at_a_time():
+    texts = [None, "", *("x" * (BLOCK_BYTES // 4) for _ in range(20)), "y" * 3 * BLOCK_BYTES, None, "z"]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    parts = [part.column(1).to_pylist() for part in blocks(batch)]
+    assert [text for part in parts for text in part] == texts
+    assert all(sum(len(text or "") for text in part[1:]) < BLOCK_BYTES for part in parts)
+    assert list(blocks(batch.slice(0, 0))) == []
+
+
+def test_the_tokenizer_gets_few_texts_in_one_call():
+    """Its own results take far more memory than the ids."""
+    tokenizer, calls = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+
+    class Counted:
+        model, pre_tokenizer, get_vocab = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_vocab
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words = [f"w{n}" for n in range(500)]
+    assert len(WordEncoder(Counted())(words)) == 500
+    assert sum(calls) == 500 and max(calls) <= TEXTS_PER_CALL
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.standard_normal(8).tolist(), "x") for i in range(200)]
