@@ -13,9 +13,8 @@ expanded to members and verified on the whole sets.
 
 Thousands of near copies of one text would make millions of pairs.  So each
 member is first compared with a few likely partners, which joins most of them
-into components.  After that, every member is compared with every other
-component that it may still link with.  No link that matters to a component is
-lost.
+into components.  After that, members of different components that may still
+link are compared in blocks.  No link that matters to a component is lost.
 """
 
 from __future__ import annotations
@@ -35,7 +34,7 @@ from .text_hash import mix, text_blocks, word_hashes
 
 SHINGLE_WORDS = 5
 LEADERS = 3
-BLOCK_SETS = 500
+BLOCK_SHINGLES = 500_000
 _PLACE = mix(np.arange(1, SHINGLE_WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -112,8 +111,8 @@ def describe_sets(docs: DataFrame, repeated: RepeatedKeys, percent: int) -> Data
 def _prefix_rows(sets: DataFrame) -> DataFrame:
     """One row per group and shingle of its prefix: shingle, place in the whole order, group, size.
 
-    Shingles in the prefix of one group only link nothing and are left out;
-    exact copies, which are in one group, leave many of them.
+    Shingles in the prefix of one group only link no two groups and are left
+    out; exact copies, which are in one group, leave many of them.
     """
     groups = sets.groupBy("group", "size").agg(F.first("prefix").alias("prefix"), F.first("once").alias("once"))
     rows = groups.select("group", "size", "once", F.posexplode("prefix").alias("nth", "shingle")).select(
@@ -165,76 +164,103 @@ def _leader_pairs(rows: DataFrame, members: DataFrame, percent: int) -> DataFram
     return across.unionByName(within.where("member != b").select(F.col("member").alias("a"), "b"))
 
 
+def _mixed_prefixes(tagged: DataFrame, percent: int) -> DataFrame:
+    """The rows of shingles at which components may link, with the flags ``asks`` and ``held``.
+
+    At each shingle, everything outside its largest component asks, and what an
+    asking set may link with is held.  Two sets can link at their first common
+    shingle only if the ``reach`` of each covers the size of the other.
+    """
+    largest = tagged.groupBy("shingle").agg(
+        F.max(F.struct("members", "component")).alias("largest"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    largest = materialize(largest.where("low < high").select("shingle", F.col("largest.component").alias("largest")), "mixed_shingles")
+    rows = tagged.join(largest, "shingle").withColumn("asks", F.col("component") != F.col("largest")).drop("largest")
+    best = rows.groupBy("shingle").agg(
+        F.min("size").alias("least"),
+        F.max("reach").alias("most"),
+        F.min(F.when(F.col("asks"), F.col("size"))).alias("least_asking"),
+        F.max(F.when(F.col("asks"), F.col("reach"))).alias("most_asking"),
+    )
+
+    def meets(least: str, most: str) -> Column:
+        return (F.col("reach") >= percent * F.col(least)) & (F.col(most) >= percent * F.col("size"))
+
+    rows = rows.join(materialize(best, "best_cases"), "shingle")
+    rows = rows.withColumn("asks", F.col("asks") & meets("least", "most")).withColumn("held", meets("least_asking", "most_asking"))
+    return materialize(rows.where("asks or held").drop("least", "most", "least_asking", "most_asking"), "mixed_prefixes")
+
+
 def _remaining_links(rows: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For each member and each other component it may link with, links (a, b) if there are any.
+    """Links (a, b) that join all components which still link.
 
-    Members of the smaller component ask the larger one.  Its members lie in
-    blocks of bounded size, and a task compares a block with those that ask,
-    so many near copies of one text make no rows for their pairs.
+    Members meet at the shingles of their prefixes, in blocks of bounded size.
+    A task compares the sets of two blocks and returns only links that join
+    components, so neither many near copies of one text nor many components
+    at one shingle make rows for their pairs.
     """
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    units = members.groupBy("group", "size", "component").agg(F.lit(1).alias("one")).drop("one").join(sizes, "component")
-    tagged = materialize(rows.join(materialize(units, "units"), ["group", "size"]), "tagged_prefixes")
-    # Of each component at a shingle, the best case: the smallest set and the most that can follow the shingle.
-    met = tagged.groupBy("shingle", "component", "members").agg(F.min("size").alias("least"), F.max(F.col("size") - F.col("place")).alias("rest"))
-    several = met.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    met = materialize(met.join(materialize(several, "mixed_shingles"), "shingle"), "met_components")
-    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.rest"))
-    hope = (rest * (100 + percent) >= percent * (F.col("a.size") + F.col("b.least"))) & (F.col("b.least") * 100 <= F.col("a.size") * 10000 / percent)
-    smaller = F.struct("a.members", "a.component") < F.struct("b.members", "b.component")
-    asks = tagged.alias("a").join(met.alias("b"), "shingle").where(smaller & hope)
-    names = [F.col(f"a.{c}").alias(c) for c in ("group", "size", "component")]
-    asks = asks.select(*names, F.col("b.component").alias("target"), F.col("b.members").alias("members")).distinct()
-    asks = materialize(asks.join(members.select("group", "size", "component", "member"), ["group", "size", "component"]), "questions")
-
-    def part(column: str, of: Column) -> Column:
-        return F.pmod(F.xxhash64(column), of)
-
-    def parts(n: str) -> Column:
-        return F.ceil(F.col(n) / BLOCK_SETS)
-
-    def each(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), parts(n) - 1))
-
-    asked = materialize(asks.groupBy("target", "members").agg(F.count(F.lit(1)).alias("questions")), "asked_components")
-    held = members.select("member", "component").join(asked.withColumnRenamed("target", "component"), "component")
-    involved = materialize(held.select("member").union(asks.select("member")).distinct(), "involved_members")
-    sets = materialize(sets.join(involved, "member"), "involved_sets")
-    held = held.join(sets, "member")
-    held = held.withColumn("block", part("member", parts("members"))).withColumn("turn", each("questions"))
-    own = sets.select(*[F.col(c).alias(f"own_{c}") for c in sets.columns])
-    asking = asks.select("target", "members", F.col("member").alias("own_member")).join(asked, ["target", "members"]).join(own, "own_member")
-    asking = asking.withColumn("turn", part("own_member", parts("questions"))).withColumn("block", each("members"))
-    held = held.select("component", "block", "turn", "member", "size", "shared").groupBy("component", "block", "turn")
-    asking = asking.select("target", "block", "turn", "own_member", "own_size", "own_shared").groupBy("target", "block", "turn")
+    units = materialize(members.select("group", "size", "component").distinct().join(sizes, "component"), "units")
+    # The members of a group also meet at the hash of their prefix: its shingles may occur in no other group.
+    own = units.select(F.col("group").alias("shingle"), F.lit(0).cast("long").alias("place"), "group", "size").distinct()
+    rows = rows.select("shingle", "place", "group", "size").unionByName(own)
+    reach = (F.col("size") - F.col("place")) * (100 + percent) - percent * F.col("size")
+    tagged = materialize(rows.join(units, ["group", "size"]).withColumn("reach", reach).drop("place"), "tagged_prefixes")
+    # The second pass no longer counts the best cases of what the first one left out.
+    tagged = _mixed_prefixes(_mixed_prefixes(tagged, percent).drop("asks", "held"), percent)
+    met = tagged.select("shingle", "group", "size", "component", "asks", "held")
+    met = materialize(met.join(members.select("group", "size", "component", "member"), ["group", "size", "component"]), "met_members")
+
+    def parts(flag: str) -> Column:
+        return F.ceil(F.sum(F.when(F.col(flag), F.col("size"))) / BLOCK_SHINGLES)
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("member"), F.col(of))
+
+    def each(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+
+    blocks = met.groupBy("shingle").agg(parts("held").alias("blocks"), parts("asks").alias("turns")).where("blocks > 0 and turns > 0")
+    met = met.drop("group", "size").join(materialize(blocks, "blocks"), "shingle")
+    met = met.join(materialize(sets.join(met.select("member").distinct(), "member"), "met_sets"), "member")
+    held = met.where("held").withColumn("block", part("blocks")).withColumn("turn", each("turns"))
+    asking = met.where("asks").withColumn("turn", part("turns")).withColumn("block", each("blocks"))
+    keys, columns = ["shingle", "block", "turn"], ["member", "component", "size", "shared"]
 
     def compare(entries: pa.Table, questions: pa.Table) -> pa.Table:
-        links = _first_links(entries, questions, percent) if entries.num_rows and questions.num_rows else []
+        links = _joining_links(entries, questions, percent) if entries.num_rows and questions.num_rows else []
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return held.cogroup(asking).applyInArrow(compare, "a long, b long")
+    asking = asking.select(*[F.col(c).alias(f"own_{c}") for c in keys + columns]).groupBy(*[f"own_{c}" for c in keys])
+    return held.select(*keys, *columns).groupBy(*keys).cogroup(asking).applyInArrow(compare, "a long, b long")
 
 
-def _first_links(entries: pa.Table, questions: pa.Table, percent: int) -> list[tuple[int, int]]:
-    """For each question the first entry whose set overlaps enough, if there is one."""
+def _joining_links(entries: pa.Table, questions: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Links between questions and entries whose sets overlap enough, as few as join their components."""
     lists = entries.column("shared").combine_chunks()
     owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
     shingles = lists.flatten().to_numpy()
     order = np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owner[order]
     sizes, members = entries.column("size").to_numpy(), entries.column("member").to_numpy()
+    components = np.concatenate([entries.column("component").to_numpy(), questions.column("own_component").to_numpy()])
+    names, components = np.unique(components, return_inverse=True)
+    joined = np.arange(len(names))
     links = []
     asking = zip(*[questions.column(c).to_pylist() for c in ("own_member", "own_size")], questions.column("own_shared"), strict=True)
-    for member, size, shared in asking:
+    for (member, size, shared), component in zip(asking, components[len(sizes) :], strict=True):
         own = shared.values.to_numpy()
         low, high = np.searchsorted(shingles, own, "left"), np.searchsorted(shingles, own, "right")
         many = high - low
         found = owner[np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)]
         common = np.bincount(found, minlength=len(sizes))
         hits = np.flatnonzero(common * (100 + percent) >= percent * (sizes + size))
-        if len(hits):
-            links.append((member, int(members[hits[0]])))
+        others, first = np.unique(joined[components[hits]], return_index=True)
+        new = others != joined[component]
+        if new.any():
+            links += [(member, int(members[hit])) for hit in hits[first[new]]]
+            joined[np.isin(joined, others)] = joined[component]
     return links
 
 

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loomtext.llm import jaccard_join
 from loomtext.llm.exact_dedup import drop_copies, find_copies
 from loomtext.llm.jaccard_join import drop_near_copies, link_near_copies
 from loomtext.llm.suffix_dedup import cut_repeats, suffix_array, without_repeats
@@ -76,6 +77,36 @@ def test_near_copies(spark):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == near_classes(rows)
 
 
+def test_many_variants_of_a_text_make_no_rows_for_their_pairs(spark, monkeypatch):
+    """Made-up texts that choose between two words at each of 12 places, so most share shingles but do not link."""
+    rng = np.random.default_rng(7)
+    choices = rng.integers(0, 2, (300, 12))
+    rows = [(i, " ".join(f"{'ab'[c]}{j} w{j} x{j} y{j} z{j}" for j, c in enumerate(row))) for i, row in enumerate(choices)]
+    written = {}
+
+    def counted(df, name):
+        table = materialize(df, name)
+        written[name] = max(table.count(), written.get(name, 0))
+        return table
+
+    materialize = jaccard_join.materialize
+    monkeypatch.setattr(jaccard_join, "materialize", counted)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 3_000)
+    got = link_near_copies(table(spark, rows)).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == near_classes(rows)
+    assert max(written.values()) <= 20 * len(rows), written
+
+
+def test_near_copies_whose_rare_shingles_stand_in_a_third_text_too(spark):
+    """Made-up texts: the first shares its rare words with two near copies, but not the frequent ones."""
+    rare, one, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 44), ("x", 64), ("y", 64)))
+    rows = [(1, f"{rare} {one}"), (2, f"{rare} {other}"), (3, f"{other} {rare}")]
+    for i in range(6):
+        rows += [(10 + i, " ".join([part, *(f"{part[0]}{i}only{j}" for j in range(200))])) for part in (one, other)]
+    got = link_near_copies(table(spark, rows)).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == near_classes(rows)
+
+
 def test_one_near_copy_of_a_class_stays(spark):
     rows = [(i, t) for i, t in odd_rows() if i in (1, 10, 11, 12, 20, 30)]
     docs = table(spark, rows)
